@@ -37,7 +37,7 @@ class VersionedTable:
 
     def _records(self) -> list[dict[str, Any]]:
         try:
-            log = self.spark.read.text(self._log_dir)
+            log = self.spark.read.option("recursiveFileLookup", "true").text(self._log_dir)
         except AnalysisException:
             return []
         return [json.loads(r.value) for r in log.collect()]
