@@ -2,17 +2,21 @@
 
 Jobs that must cut lineage or keep state (checkpoints, versioned tables,
 streaming progress) write under the folder the cluster names in
-``spark.checkpoint.dir``.  The library reads that setting from the session and
-never invents a machine-local folder; :func:`build_session` sets one only when
-the caller passes it, as tests and local runs do.
+``spark.checkpoint.dir``.  The library reads that setting from the session; on
+a cluster it never invents a machine-local folder.  :func:`build_session` sets
+one only when the caller passes it, as tests do.
 """
 
 from __future__ import annotations
 
+import tempfile
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
 
+_local_lock = threading.Lock()
+
 # Settings every job relies on: adaptive execution re-plans joins and splits
 # skewed partitions at run time; the UI server stays off.
 RECOMMENDED_CONF = {
@@ -51,12 +55,23 @@ def build_session(
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; fails when none is set."""
+    """The shared checkpoint folder of the session.
+
+    On a cluster it must be named by ``spark.checkpoint.dir``.  A local-mode
+    session runs every task on this machine, so when the setting is missing
+    one fresh folder is made for it and recorded in the session.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: jobs need a shared folder for checkpoints and tables"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: jobs need a shared folder for checkpoints and tables"
+            )
+        with _local_lock:
+            root = spark.conf.get("spark.checkpoint.dir", None)
+            if not root:
+                root = tempfile.mkdtemp(prefix="caddie-checkpoints-")
+                spark.conf.set("spark.checkpoint.dir", root)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

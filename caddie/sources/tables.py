@@ -28,6 +28,17 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_source_path(data_dir: str, name: str) -> str:
+    """The table path as a glob matching exactly that table, for file streams.
+
+    A file stream needs a folder or a glob; wrapping the last letter in a
+    character class turns the path into a glob without matching anything else,
+    so the table may be a single Parquet file or a folder of them.
+    """
+    path = table_path(data_dir, name)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan one table of a data folder."""
     return spark.read.parquet(table_path(data_dir, name))
