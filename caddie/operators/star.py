@@ -24,6 +24,8 @@ customers) are shuffle joins whose hot keys adaptive execution splits.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, fields
 from decimal import Decimal
 
@@ -193,23 +195,56 @@ class Star:
         return {f.name: getattr(self, f.name) for f in fields(self)}
 
 
-def build_star_from_staged(stg: DataFrame, vat_rates: DataFrame) -> Star:
-    """Rebuild every dimension and the fact table, in full, from staged lines."""
-    orders, stores = dim_order(stg), dim_store(stg)
-    products, customers = dim_product(stg), dim_customer(stg)
-    keyed = keyed_sales(stg, orders, stores, customers, products)
+NUMBERED_DIMENSIONS = {
+    "dim_order": dim_order,
+    "dim_store": dim_store,
+    "dim_product": dim_product,
+    "dim_customer": dim_customer,
+}
+
+TableWriter = Callable[[str, DataFrame], DataFrame]
+
+
+def _keep(name: str, df: DataFrame) -> DataFrame:
+    return df
+
+
+def build_star_from_staged(
+    stg: DataFrame,
+    vat_rates: DataFrame,
+    write: TableWriter = _keep,
+    write_staging: bool = False,
+) -> Star:
+    """Rebuild every dimension and the fact table, in full, from staged lines.
+
+    The four numbered dimensions are independent Spark jobs and are built
+    concurrently.  ``write(name, df)`` persists a table and returns a frame
+    reading it back; the dimensions and the keyed lines are written
+    concurrently, and the fact table is derived from the written keyed lines
+    so their joins run once.  Staging stays a projection of its input unless
+    ``write_staging`` is set.
+    """
+    with ThreadPoolExecutor(max_workers=len(NUMBERED_DIMENSIONS) + 2) as pool:
+        built = dict(zip(NUMBERED_DIMENSIONS, pool.map(lambda build: build(stg), NUMBERED_DIMENSIONS.values())))
+        keyed = keyed_sales(stg, built["dim_order"], built["dim_store"], built["dim_customer"], built["dim_product"])
+        pending = {**built, "dim_date": dim_date(stg), "keyed_sales": keyed}
+        if write_staging:
+            pending["stg_sales"] = stg
+        futures = {name: pool.submit(write, name, df) for name, df in pending.items()}
+        written = {name: f.result() for name, f in futures.items()}
+    fact = write("fact_sales", fact_sales(written["keyed_sales"], vat_rates))
     return Star(
-        stg_sales=stg,
-        dim_order=orders,
-        dim_store=stores,
-        dim_product=products,
-        dim_customer=customers,
-        dim_date=dim_date(stg),
-        keyed_sales=keyed,
-        fact_sales=fact_sales(keyed, vat_rates),
+        stg_sales=written.get("stg_sales", stg),
+        dim_order=written["dim_order"],
+        dim_store=written["dim_store"],
+        dim_product=written["dim_product"],
+        dim_customer=written["dim_customer"],
+        dim_date=written["dim_date"],
+        keyed_sales=written["keyed_sales"],
+        fact_sales=fact,
     )
 
 
-def build_star(raw: DataFrame, vat_rates: DataFrame) -> Star:
+def build_star(raw: DataFrame, vat_rates: DataFrame, write: TableWriter = _keep) -> Star:
     """The whole model from raw lines as one full load: staging, dimensions, keys, facts."""
-    return build_star_from_staged(stage_sales(raw), vat_rates)
+    return build_star_from_staged(stage_sales(raw), vat_rates, write)

@@ -39,15 +39,15 @@ def input_signature(spark: SparkSession, paths: list[str]) -> tuple:
     return tuple(sorted(tuple(r) for r in listing.collect()))
 
 
-def materialize(star: Star, root: str) -> Star:
-    """Write every table of ``star`` under ``root`` and return the star reading them back."""
-    spark = star.fact_sales.sparkSession
-    tables = {}
-    for name, df in star.tables().items():
+def parquet_writer(root: str):
+    """A table writer for :func:`build_star_from_staged` saving Parquet tables under ``root``."""
+
+    def write(name: str, df: DataFrame) -> DataFrame:
         path = f"{root}/{name}"
         df.write.parquet(path)
-        tables[name] = spark.read.parquet(path)
-    return Star(**tables)
+        return df.sparkSession.read.parquet(path)
+
+    return write
 
 
 def sales_star(spark: SparkSession, data_dir: str) -> Star:
@@ -57,7 +57,7 @@ def sales_star(spark: SparkSession, data_dir: str) -> Star:
     with _lock:
         star = _stars.get(key)
         if star is None:
-            built = build_star(read_sales_lines(spark, data_dir), read_vat_rates(spark, data_dir))
-            star = materialize(built, new_work_dir(spark, "star"))
+            writer = parquet_writer(new_work_dir(spark, "star"))
+            star = build_star(read_sales_lines(spark, data_dir), read_vat_rates(spark, data_dir), writer)
             _stars[key] = star
     return star

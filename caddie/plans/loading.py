@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from caddie.operators.quality import run_quality_rules
 from caddie.operators.staging import latest_rows_per_key, new_rows, rows_after, stage_sales, upsert
-from caddie.operators.star import Star, build_star_from_staged
+from caddie.operators.star import build_star_from_staged
 from caddie.schema import LOAD_TS, LOADED_SCHEMA, RAW_NAMES, SALES_ID, STAGED_NAMES
 from caddie.session import new_work_dir
 from caddie.sources.export_files import classify_export_lines, rejected_lines, valid_sales_rows
@@ -175,15 +175,15 @@ class RawSalesTable:
 # ---------------------------------------------------------------- star
 
 
-def write_star(star: Star, warehouse: str) -> dict[str, VersionedTable]:
-    """Commit every table of ``star`` under ``warehouse``; a rerun commits new versions."""
-    spark = star.fact_sales.sparkSession
-    tables = {}
-    for name, df in star.tables().items():
+def versioned_writer(spark: SparkSession, warehouse: str):
+    """A table writer committing each table as a new version under ``warehouse``."""
+
+    def write(name: str, df: DataFrame) -> DataFrame:
         table = VersionedTable(spark, f"{warehouse}/{name}")
         table.commit(df)
-        tables[name] = table
-    return tables
+        return table.read()
+
+    return write
 
 
 def _row_counts(tables: dict[str, DataFrame], names: list[str]) -> DataFrame:
@@ -198,9 +198,10 @@ def build_star_schema(spark: SparkSession, data_dir: str, warehouse: str | None
     """Build staging, five dimensions and the fact from all raw lines; (table_name, row_count)."""
     root = warehouse or new_work_dir(spark, "star")
     staged = stage_sales(read_sales_lines(spark, data_dir))
-    star = build_star_from_staged(staged, read_vat_rates(spark, data_dir))
-    written = {name: t.read() for name, t in write_star(star, root).items()}
-    return _row_counts(written, STAR_TABLES)
+    star = build_star_from_staged(
+        staged, read_vat_rates(spark, data_dir), versioned_writer(spark, root), write_staging=True
+    )
+    return _row_counts(star.tables(), STAR_TABLES)
 
 
 DAILY_TABLES = [
@@ -229,9 +230,8 @@ def daily_sales_refresh(spark: SparkSession, data_dir: str, warehouse: str | Non
     raw.load_files(read_export_lines(spark, data_dir))
     staging = StagingTable(spark, f"{root}/stg_sales")
     staging.load(raw.read().select(*LOADED_SCHEMA.names))
-    star = build_star_from_staged(staging.read(), read_vat_rates(spark, data_dir))
-    written = {name: t.read() for name, t in write_star(star, root).items()}
-    written["raw_sales"] = raw.read()
+    star = build_star_from_staged(staging.read(), read_vat_rates(spark, data_dir), versioned_writer(spark, root))
+    written = {**star.tables(), "raw_sales": raw.read()}
     checks = run_quality_rules(read_quality_rules(spark, data_dir), written)
     VersionedTable(spark, f"{root}/quality_results").commit(checks)
     results = VersionedTable(spark, f"{root}/quality_results").read()
