@@ -77,3 +77,20 @@ def normalized(rows) -> list[tuple]:
     """Rows as a sorted list of tuples, with floats rounded and decimals normalised."""
     out = [tuple(_norm(v) for v in (r if isinstance(r, tuple) else tuple(r))) for r in rows]
     return sorted(out, key=lambda r: tuple((v is None, str(v)) for v in r))
+
+
+def sales_rows(spark, rows: list[dict]):
+    """A raw sales DataFrame from partial rows; missing columns are NULL."""
+    from caddie.schema import LOADED_SCHEMA
+
+    full = [tuple(r.get(f.name) for f in LOADED_SCHEMA.fields) for r in rows]
+    return spark.createDataFrame(full, LOADED_SCHEMA)
+
+
+def vat_table(spark):
+    from decimal import Decimal
+
+    return spark.createDataFrame(
+        [(1, Decimal("0.0550"), "reduced"), (2, Decimal("0.2000"), "normal")],
+        "vat_code int, rate decimal(6,4), description string",
+    )
