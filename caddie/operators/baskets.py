@@ -170,12 +170,13 @@ def order_labels(star: Star) -> DataFrame:
     )
 
 
-def _label_names(star: Star) -> DataFrame:
+def label_names(star: Star) -> DataFrame:
+    """(label_key, product_label): one row per label."""
     return label_keys(star).select("label_key", "product_label").distinct()
 
 
 def _name(df: DataFrame, star: Star, key: str, name: str) -> DataFrame:
-    names = _label_names(star).select(F.col("label_key").alias(key), F.col("product_label").alias(name))
+    names = label_names(star).select(F.col("label_key").alias(key), F.col("product_label").alias(name))
     return df.join(names, key, "left")
 
 

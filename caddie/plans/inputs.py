@@ -11,9 +11,11 @@ from __future__ import annotations
 
 import threading
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caddie.operators import baskets
 from caddie.operators.staging import stage_sales
 from caddie.operators.star import Star, build_star
 from caddie.session import new_work_dir
@@ -59,5 +61,23 @@ def sales_star(spark: SparkSession, data_dir: str) -> Star:
         if star is None:
             writer = parquet_writer(new_work_dir(spark, "star"))
             star = build_star(read_sales_lines(spark, data_dir), read_vat_rates(spark, data_dir), writer)
+            keep_shared_tables(star)
             _stars[key] = star
     return star
+
+
+def keep_shared_tables(star: Star) -> None:
+    """Persist the intermediate tables every basket query starts from.
+
+    Spark's cache matches later plans that compute the same tables from the
+    same star, so the per-order label table, label keys and supports are
+    computed once per session.  Cached blocks lost with an executor are
+    recomputed from the written star tables.
+    """
+    for df in (
+        baskets.label_keys(star),
+        baskets.label_names(star),
+        baskets.order_labels(star),
+        baskets.product_support(star),
+    ):
+        df.persist(StorageLevel.MEMORY_AND_DISK)

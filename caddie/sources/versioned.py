@@ -30,6 +30,7 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._latest: dict[str, Any] | None = None
 
     @property
     def _log_dir(self) -> str:
@@ -43,9 +44,15 @@ class VersionedTable:
         return [json.loads(r.value) for r in log.collect()]
 
     def latest_commit(self) -> dict[str, Any] | None:
-        """The commit record of the current version, or None for a table never written."""
-        records = self._records()
-        return max(records, key=lambda r: r["version"]) if records else None
+        """The commit record of the current version, or None for a table never written.
+
+        The log is listed once per object; later commits through the same
+        object update the remembered record (one writer per table).
+        """
+        if self._latest is None:
+            records = self._records()
+            self._latest = max(records, key=lambda r: r["version"]) if records else None
+        return self._latest
 
     def exists(self) -> bool:
         return self.latest_commit() is not None
@@ -73,4 +80,5 @@ class VersionedTable:
         self.spark.createDataFrame([(json.dumps(record, default=str),)], "value string").coalesce(
             1
         ).write.text(f"{self._log_dir}/{version:08d}")
+        self._latest = record
         return record
