@@ -101,13 +101,16 @@ def keyed_sales(
     stores: DataFrame,
     customers: DataFrame,
     products: DataFrame,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Staged lines with surrogate ids and the matched product's VAT code.
 
     Lines are kept when nothing matches (NULL id).  Lookups: order number,
-    store name, customer email, and (product label, brand).
+    store name, customer email, and (product label, brand).  ``keep`` names
+    staged columns to carry along after the keyed columns.
     """
     lines = stg.select(
+        *keep,
         "order_number",
         "store_name",
         "customer_email",
@@ -130,7 +133,7 @@ def keyed_sales(
             "left",
         )
     )
-    return keyed.select(*KEYED_COLUMNS)
+    return keyed.select(*KEYED_COLUMNS, *keep)
 
 
 FACT_COLUMNS = [
@@ -155,10 +158,11 @@ def gross(net: str, rate: str = "rate") -> F.Column:
     return F.when(F.col(rate).isNull(), F.col(net)).otherwise(taxed).cast(GROSS_TYPE)
 
 
-def fact_sales(keyed: DataFrame, vat_rates: DataFrame) -> DataFrame:
+def fact_sales(keyed: DataFrame, vat_rates: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Keyed lines with gross unit price and gross line amount; the VAT code is dropped.
 
-    The gross amount comes from the net line total, never from price times quantity.
+    The gross amount comes from the net line total, never from price times
+    quantity.  ``keep`` names keyed columns to carry along at the end.
     """
     rates = vat_rates.select("vat_code", F.col("rate").cast("decimal(6,4)").alias("rate"))
     taxed = keyed.join(rates, "vat_code", "left")
@@ -175,6 +179,7 @@ def fact_sales(keyed: DataFrame, vat_rates: DataFrame) -> DataFrame:
         gross("unit_price_net").alias("unit_price_gross"),
         "amount_net",
         gross("amount_net").alias("amount_gross"),
+        *keep,
     )
 
 
