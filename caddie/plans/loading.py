@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,6 +40,11 @@ def _staged_schema(spark: SparkSession):
 # ---------------------------------------------------------------- staging
 
 
+def staging_partition() -> Column:
+    """The order month of a staged row, ``yyyy-MM`` (NULL without an order date)."""
+    return F.date_format(F.col("order_date"), "yyyy-MM")
+
+
 class StagingTable:
     """The staging table kept current by high-water-mark loads and upserts by sales id.
 
@@ -49,40 +54,66 @@ class StagingTable:
     its newest batch win.  A restart after a stop starts again from the last
     committed mark, and replaying an applied batch changes nothing because its
     rows are not newer than the mark.
+
+    The table is partitioned by order month.  A sales id contains its order
+    date, so all rows of one id live in one partition, and a batch rewrites
+    only the months it touches, mostly the latest ones.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.table = VersionedTable(spark, root)
         self.spark = spark
 
-    def read(self) -> DataFrame:
-        return self.table.read(_staged_schema(self.spark))
+    def read(self, partitions: list[str | None] | None = None) -> DataFrame:
+        return self.table.read(_staged_schema(self.spark), partitions)
 
     def high_water_mark(self):
         commit = self.table.latest_commit()
         return None if commit is None else commit.get("high_water_mark")
 
-    def load(self, raw: DataFrame) -> dict:
-        """Stage the raw rows newer than the high-water mark; returns the commit record.
+    def _touched(self, rows: DataFrame) -> tuple[list[str | None], str | None]:
+        """The order months ``rows`` fall in and their greatest stamp (one small aggregate)."""
+        stats = rows.agg(
+            F.collect_set(staging_partition()).alias("months"),
+            F.max(F.col("order_date").isNull().cast("int")).alias("undated"),
+            F.max(LOAD_TS).alias("mark"),
+        ).first()
+        months = list(stats["months"]) + ([None] if stats["undated"] else [])
+        return months, None if stats["mark"] is None else stats["mark"].isoformat()
+
+    def _later_mark(self, mark: str | None) -> str | None:
+        marks = [m for m in (self.high_water_mark(), mark) if m]
+        return max(marks) if marks else None
+
+    def replace(self, staged: DataFrame) -> dict:
+        """Start the table from already staged rows."""
+        _, mark = self._touched(staged)
+        return self.table.commit_partitions(
+            staged.select(*STAGED_NAMES), staging_partition(), high_water_mark=self._later_mark(mark)
+        )
 
-        The new mark is the greatest stamp of the staged rows and pending
-        batches, recorded with the commit of the merged table.
-        """
-        mark = self.high_water_mark()
-        pending = stage_sales(rows_after(raw, F.lit(mark).cast("timestamp_ntz")))
-        pending_mark = pending.agg(F.max(LOAD_TS)).first()[0]
-        if pending_mark is None:
+    def merge(self, staged: DataFrame, **metadata) -> dict:
+        """Merge stamped staged rows: for every sales id the rows of its newest stamp remain."""
+        rows = staged.where(F.col(LOAD_TS).isNotNull()).select(*STAGED_NAMES)
+        months, mark = self._touched(rows)
+        if mark is None:
             return self.table.latest_commit() or {}
-        merged = latest_rows_per_key(self.read().unionByName(pending))
-        new_mark = max(m for m in (mark, pending_mark.isoformat()) if m is not None)
-        return self.table.commit(merged.select(*STAGED_NAMES), high_water_mark=new_mark)
+        merged = latest_rows_per_key(self.read(months).unionByName(rows))
+        return self.table.commit_partitions(
+            merged, staging_partition(), high_water_mark=self._later_mark(mark), **metadata
+        )
+
+    def load(self, raw: DataFrame) -> dict:
+        """Stage the raw rows newer than the high-water mark; returns the commit record."""
+        mark = self.high_water_mark()
+        return self.merge(stage_sales(rows_after(raw, F.lit(mark).cast("timestamp_ntz"))))
 
     def upsert(self, batch: DataFrame) -> dict:
         """Merge one staged batch by sales id: matching rows replaced, the others inserted."""
-        merged = upsert(self.read(), batch.select(*STAGED_NAMES), SALES_ID)
-        batch_mark = batch.agg(F.max(LOAD_TS)).first()[0]
-        marks = [m for m in (self.high_water_mark(), batch_mark and batch_mark.isoformat()) if m]
-        return self.table.commit(merged, high_water_mark=max(marks) if marks else None)
+        rows = batch.select(*STAGED_NAMES)
+        months, mark = self._touched(rows)
+        merged = upsert(self.read(months), rows, SALES_ID)
+        return self.table.commit_partitions(merged, staging_partition(), high_water_mark=self._later_mark(mark))
 
 
 def stage_sales_incremental(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -112,7 +143,7 @@ def upsert_sales(
     cut = F.lit(cutoff).cast("timestamp_ntz")
     root = warehouse or new_work_dir(spark, "upsert")
     staging = StagingTable(spark, f"{root}/stg_sales")
-    staging.table.commit(staged.where(F.col(LOAD_TS) < cut))
+    staging.replace(staged.where(F.col(LOAD_TS) < cut))
     staging.upsert(staged.where(F.col(LOAD_TS) >= cut))
     return staging.read()
 

@@ -11,18 +11,29 @@ Layout under the table root::
 
     data/v<version>-<token>/   Parquet files of one version
     _log/<version>/            one JSON record: version, path and job metadata
+
+A partitioned table (:meth:`VersionedTable.commit_partitions`) writes only
+the partitions a change touches; its commit record maps every partition value
+to the folder of the version that last wrote it, so untouched partitions are
+carried over without being copied.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from typing import Any
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+PARTITION_COLUMN = "_partition"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_SAFE_VALUE = re.compile(r"^[A-Za-z0-9_.-]+$")
+
 
 class VersionedTable:
     """A table at ``root`` whose current state is its highest committed version."""
@@ -57,14 +68,58 @@ class VersionedTable:
     def exists(self) -> bool:
         return self.latest_commit() is not None
 
-    def read(self, schema: T.StructType | None = None) -> DataFrame:
-        """The current version; an empty frame of ``schema`` when nothing is committed yet."""
+    def read(self, schema: T.StructType | None = None, partitions: list[str] | None = None) -> DataFrame:
+        """The current version; an empty frame of ``schema`` when nothing is committed yet.
+
+        For a partitioned table, ``partitions`` limits the read to those
+        partition values (NULL for the partition of NULL values).
+        """
         commit = self.latest_commit()
         if commit is None:
             if schema is None:
                 raise FileNotFoundError(f"no committed version under {self.root}")
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(commit["path"])
+        stored = T.StructType.fromJson(json.loads(commit["schema"])) if "schema" in commit else schema
+        if "partitions" not in commit:
+            return self.spark.read.parquet(commit["path"])
+        wanted = commit["partitions"]
+        if partitions is not None:
+            names = {self._dir_value(p) for p in partitions}
+            wanted = {k: v for k, v in wanted.items() if k in names}
+        if not wanted:
+            return self.spark.createDataFrame([], stored)
+        return self.spark.read.schema(stored).parquet(*wanted.values())
+
+    @staticmethod
+    def _dir_value(value: str | None) -> str:
+        if value is None:
+            return NULL_PARTITION
+        if not _SAFE_VALUE.match(value):
+            raise ValueError(f"partition value {value!r} is not a plain name")
+        return value
+
+    def commit_partitions(self, df: DataFrame, partition: Column, **metadata: Any) -> dict[str, Any]:
+        """Write the partitions ``df`` holds as the next version; carry the others over.
+
+        ``partition`` computes each row's partition value (plain names or
+        NULL).  Every partition present in ``df`` replaces the previous one;
+        partitions absent from ``df`` keep the folder they had.
+        """
+        previous = self.latest_commit()
+        if previous is not None and "partitions" not in previous:
+            raise ValueError(f"{self.root} is not a partitioned table")
+        version = 0 if previous is None else previous["version"] + 1
+        path = f"{self.root}/data/v{version:08d}-{uuid.uuid4().hex[:12]}"
+        df.withColumn(PARTITION_COLUMN, partition.cast("string")).write.partitionBy(PARTITION_COLUMN).parquet(path)
+        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+        folder = F.regexp_extract("path", f"/{PARTITION_COLUMN}=([^/]+)/[^/]+$", 1)
+        written = [r[0] for r in listing.select(folder.alias("v")).where("v != ''").distinct().collect()]
+        partitions = dict(previous["partitions"]) if previous is not None else {}
+        for value in written:
+            partitions[value] = f"{path}/{PARTITION_COLUMN}={value}"
+        return self._append_record(
+            {"version": version, "path": path, "partitions": partitions, "schema": df.schema.json(), **metadata}
+        )
 
     def commit(self, df: DataFrame, **metadata: Any) -> dict[str, Any]:
         """Write ``df`` as the next version and make it current.
@@ -76,9 +131,11 @@ class VersionedTable:
         version = 0 if previous is None else previous["version"] + 1
         path = f"{self.root}/data/v{version:08d}-{uuid.uuid4().hex[:12]}"
         df.write.parquet(path)
-        record = {"version": version, "path": path, **metadata}
-        self.spark.createDataFrame([(json.dumps(record, default=str),)], "value string").coalesce(
-            1
-        ).write.text(f"{self._log_dir}/{version:08d}")
+        return self._append_record({"version": version, "path": path, "schema": df.schema.json(), **metadata})
+
+    def _append_record(self, record: dict[str, Any]) -> dict[str, Any]:
+        self.spark.createDataFrame([(json.dumps(record, default=str),)], "value string").coalesce(1).write.text(
+            f"{self._log_dir}/{record['version']:08d}"
+        )
         self._latest = record
         return record

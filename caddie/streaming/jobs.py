@@ -6,7 +6,7 @@ last committed micro-batch ended and neither loses nor repeats input:
 
 * :func:`ingest_export_stream` parses export lines as they arrive; valid rows
   and quarantined lines go to two exactly-once Parquet file sinks.
-* :func:`staging_stream` upserts every micro-batch into the staging table by
+* :func:`run_staging_stream` upserts every micro-batch into the staging table by
   sales id.  A row older than the staged row of its id is discarded, so the
   final table does not depend on arrival order or batch split.  Micro-batches
   are applied through a versioned table whose commit records the batch id, so
@@ -25,8 +25,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from caddie.operators.staging import latest_rows_per_key, stage_sales
-from caddie.schema import LOAD_TS, LOADED_SCHEMA, STAGED_NAMES
+from caddie.operators.staging import stage_sales
+from caddie.plans.loading import StagingTable
+from caddie.schema import LOAD_TS, LOADED_SCHEMA
 from caddie.sources.export_files import LINE_COLUMNS, PARSED_COLUMNS, classify_export_lines
 from caddie.sources.versioned import VersionedTable
 
@@ -93,22 +94,15 @@ def run_ingest_export_stream(
 # ---------------------------------------------------------------- staging
 
 
-def _staged_schema(spark: SparkSession) -> T.StructType:
-    return stage_sales(spark.createDataFrame([], LOADED_SCHEMA)).schema
-
-
 def staging_upserter(root: str):
     """A ``foreachBatch`` function merging each micro-batch into the staging table at ``root``."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        table = VersionedTable(spark, root)
-        last = table.latest_commit()
+        staging = StagingTable(batch.sparkSession, root)
+        last = staging.table.latest_commit()
         if last is not None and last.get("batch_id", -1) >= batch_id:
             return
-        incoming = stage_sales(batch).where(F.col(LOAD_TS).isNotNull())
-        merged = latest_rows_per_key(table.read(_staged_schema(spark)).unionByName(incoming))
-        table.commit(merged.select(*STAGED_NAMES), batch_id=batch_id)
+        staging.merge(stage_sales(batch), batch_id=batch_id)
 
     return apply
 
@@ -125,7 +119,7 @@ def run_staging_stream(
         .start()
     )
     _run(query)
-    return VersionedTable(spark, f"{root}/stg_sales").read(_staged_schema(spark))
+    return StagingTable(spark, f"{root}/stg_sales").read()
 
 
 # ---------------------------------------------------------------- running totals

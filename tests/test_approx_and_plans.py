@@ -103,3 +103,29 @@ def test_file_reload_adds_nothing(spark, sf0001, tmp_path):
     assert raw.read().count() == loaded > 0
     stamps = raw.read().select("load_timestamp").distinct().count()
     assert stamps == 1
+
+
+def test_staging_rewrites_only_touched_months(spark, tmp_path):
+    from datetime import date, datetime
+
+    from caddie.operators.staging import stage_sales
+    from conftest import sales_rows
+
+    def row(order, day, ts):
+        return {"order_number": order, "order_date": day, "product_label": "X", "load_timestamp": ts}
+
+    staging = loading.StagingTable(spark, str(tmp_path / "stg"))
+    first = [row(1, date(2023, 1, 5), datetime(2023, 1, 6)), row(2, date(2024, 5, 1), datetime(2024, 5, 2)),
+             row(3, None, datetime(2024, 5, 2))]
+    before = staging.load(sales_rows(spark, first))["partitions"]
+    assert set(before) == {"2023-01", "2024-05", "__HIVE_DEFAULT_PARTITION__"}
+    later = [row(2, date(2024, 5, 1), datetime(2024, 6, 1)), row(4, date(2024, 5, 30), datetime(2024, 6, 1))]
+    after = staging.load(sales_rows(spark, later))["partitions"]
+    assert after["2023-01"] == before["2023-01"]
+    assert after["__HIVE_DEFAULT_PARTITION__"] == before["__HIVE_DEFAULT_PARTITION__"]
+    assert after["2024-05"] != before["2024-05"]
+    staged = {(r.order_number, r.load_timestamp) for r in staging.read().collect()}
+    assert staged == {(1, datetime(2023, 1, 6)), (2, datetime(2024, 6, 1)), (3, datetime(2024, 5, 2)),
+                      (4, datetime(2024, 6, 1))}
+    assert staging.read(["2023-01"]).count() == 1
+    assert stage_sales(sales_rows(spark, first)).count() == 3
