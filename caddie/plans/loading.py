@@ -22,10 +22,12 @@ from caddie.schema import LOAD_TS, LOADED_SCHEMA, RAW_NAMES, SALES_ID, STAGED_NA
 from caddie.session import new_work_dir
 from caddie.sources.export_files import classify_export_lines, rejected_lines, valid_sales_rows
 from caddie.sources.tables import (
+    SALES_LINES,
     read_export_lines,
     read_quality_rules,
     read_sales_lines,
     read_vat_rates,
+    table_path,
 )
 from caddie.sources.versioned import VersionedTable
 
@@ -162,12 +164,12 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class RawSalesTable:
-    """The raw sales table with the export files already loaded into it.
+    """The append-only raw sales table, with export files loaded into it.
 
     :meth:`load_files` parses the lines of files not loaded yet, appends the
-    valid rows stamped with one load time and writes the rejected lines, with
-    their reason, to the quarantine table.  Files are recognised by name, so
-    a rerun over the same files adds nothing.
+    valid rows stamped with one load time and appends the rejected lines,
+    with their reason, to the quarantine table.  Only new rows are written.
+    Files are recognised by name, so a rerun over the same files adds nothing.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -178,10 +180,10 @@ class RawSalesTable:
     def read(self) -> DataFrame:
         return self.raw.read(RAW_TABLE_SCHEMA)
 
-    def seed(self, rows: DataFrame) -> None:
-        """Start the table from rows already loaded elsewhere (no file name)."""
+    def adopt(self, path: str) -> None:
+        """Start the table from raw lines already loaded elsewhere, read in place."""
         if not self.raw.exists():
-            self.raw.commit(rows.select(*LOADED_SCHEMA.names, F.lit(None).cast("string").alias("file_name")))
+            self.raw.adopt(path, RAW_TABLE_SCHEMA)
 
     def load_files(self, lines: DataFrame, load_time: datetime | None = None) -> dict:
         """Append the valid rows of unseen files and quarantine the others; returns the commit record."""
@@ -193,19 +195,13 @@ class RawSalesTable:
             latest = current.agg(F.max(LOAD_TS)).first()[0]
             load_time = latest + timedelta(days=1) if latest is not None else datetime.now()
         stamp = F.lit(load_time).cast("timestamp_ntz")
-        loaded = classified.where(F.col("reason").isNull()).select(
-            *RAW_NAMES, stamp.alias(LOAD_TS), "file_name"
-        )
+        loaded = classified.where(F.col("reason").isNull()).select(*RAW_NAMES, stamp.alias(LOAD_TS), "file_name")
         bad = classified.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
-        quarantined = self.quarantine.read(bad.schema).unionByName(bad)
-        self.quarantine.commit(quarantined)
-        record = self.raw.commit(current.unionByName(loaded))
+        self.quarantine.append(bad)
+        record = self.raw.append(loaded)
         return dict(record, load_time=load_time.isoformat())
 
 
-# ---------------------------------------------------------------- star
-
-
 def versioned_writer(spark: SparkSession, warehouse: str):
     """A table writer committing each table as a new version under ``warehouse``."""
 
@@ -257,7 +253,7 @@ def daily_sales_refresh(spark: SparkSession, data_dir: str, warehouse: str | Non
     """
     root = warehouse or new_work_dir(spark, "nightly")
     raw = RawSalesTable(spark, root)
-    raw.seed(read_sales_lines(spark, data_dir))
+    raw.adopt(table_path(data_dir, SALES_LINES))
     raw.load_files(read_export_lines(spark, data_dir))
     staging = StagingTable(spark, f"{root}/stg_sales")
     staging.load(raw.read().select(*LOADED_SCHEMA.names))

@@ -12,7 +12,9 @@ Layout under the table root::
     data/v<version>-<token>/   Parquet files of one version
     _log/<version>/            one JSON record: version, path and job metadata
 
-A partitioned table (:meth:`VersionedTable.commit_partitions`) writes only
+An append-only table (:meth:`VersionedTable.append`) writes only the added
+rows and lists every folder it spans.  A partitioned table
+(:meth:`VersionedTable.commit_partitions`) writes only
 the partitions a change touches; its commit record maps every partition value
 to the folder of the version that last wrote it, so untouched partitions are
 carried over without being copied.
@@ -80,6 +82,8 @@ class VersionedTable:
                 raise FileNotFoundError(f"no committed version under {self.root}")
             return self.spark.createDataFrame([], schema)
         stored = T.StructType.fromJson(json.loads(commit["schema"])) if "schema" in commit else schema
+        if "parts" in commit:
+            return self.spark.read.schema(stored).parquet(*commit["parts"])
         if "partitions" not in commit:
             return self.spark.read.parquet(commit["path"])
         wanted = commit["partitions"]
@@ -133,6 +137,31 @@ class VersionedTable:
         df.write.parquet(path)
         return self._append_record({"version": version, "path": path, "schema": df.schema.json(), **metadata})
 
+    def adopt(self, path: str, schema: T.StructType, **metadata: Any) -> dict[str, Any]:
+        """Start an append-only table from an existing dataset, by reference (nothing is copied)."""
+        if self.latest_commit() is not None:
+            raise ValueError(f"{self.root} already has a committed version")
+        return self._append_record(
+            {"version": 0, "path": path, "parts": [path], "schema": schema.json(), **metadata}
+        )
+
+    def append(self, df: DataFrame, **metadata: Any) -> dict[str, Any]:
+        """Add the rows of ``df`` as the next version of an append-only table.
+
+        Only the new rows are written; the commit record lists every folder
+        the table spans.  Columns missing from older folders read as NULL.
+        """
+        previous = self.latest_commit()
+        if previous is not None and "parts" not in previous:
+            raise ValueError(f"{self.root} is not an append-only table")
+        version = 0 if previous is None else previous["version"] + 1
+        path = f"{self.root}/data/v{version:08d}-{uuid.uuid4().hex[:12]}"
+        df.write.parquet(path)
+        parts = [*(previous["parts"] if previous else []), path]
+        return self._append_record(
+            {"version": version, "path": path, "parts": parts, "schema": df.schema.json(), **metadata}
+        )
+
     def _append_record(self, record: dict[str, Any]) -> dict[str, Any]:
         self.spark.createDataFrame([(json.dumps(record, default=str),)], "value string").coalesce(1).write.text(
             f"{self._log_dir}/{record['version']:08d}"
