@@ -16,10 +16,12 @@ natural-key conflict check reports such keys.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from caddie.operators.staging import latest_rows_per_key, stage_sales
 from caddie.operators.star import dim_date, fact_sales, keyed_sales
@@ -61,26 +63,34 @@ class StarRefresh:
             for name in [*DIMENSIONS, "dim_date", "fact_lines"]
         }
 
-    def _current(self, name: str, template: DataFrame) -> DataFrame:
-        return self.tables[name].read(template.schema)
-
     def refresh(self, batch: DataFrame) -> dict[str, DataFrame]:
-        """Apply staged rows (sales id first) as the next batch; returns the committed tables."""
+        """Apply staged rows (sales id first) as the next batch; returns the committed tables.
+
+        The four numbered dimensions are independent jobs and are extended
+        concurrently.
+        """
         stamped = latest_rows_per_key(batch)
-        empty = stamped.where(F.lit(False))
-        dims = {}
-        for name, (columns, id_col) in DIMENSIONS.items():
-            template = dense_ordered_ids(empty.select(*columns), columns, id_col)
-            dims[name] = extend_dimension(self._current(name, template), stamped, columns, id_col)
-        dates = self._current("dim_date", dim_date(empty)).unionByName(dim_date(stamped)).distinct()
-        written = {name: self._commit(name, df) for name, df in {**dims, "dim_date": dates}.items()}
+
+        def extended(name: str) -> DataFrame:
+            columns, id_col = DIMENSIONS[name]
+            schema = T.StructType(
+                [T.StructField(id_col, T.LongType()), *[stamped.schema[c] for c in columns]]
+            )
+            current = self.tables[name].read(schema)
+            return self._commit(name, extend_dimension(current, stamped, columns, id_col))
+
+        with ThreadPoolExecutor(max_workers=len(DIMENSIONS)) as pool:
+            written = dict(zip(DIMENSIONS, pool.map(extended, DIMENSIONS)))
+        new_dates = dim_date(stamped)
+        dates = self.tables["dim_date"].read(new_dates.schema).unionByName(new_dates).distinct()
+        written["dim_date"] = self._commit("dim_date", dates)
         keyed = keyed_sales(
             stamped, written["dim_order"], written["dim_store"], written["dim_customer"], written["dim_product"],
             keep=LINE_KEYS,
         )
         lines = fact_sales(keyed, self.vat_rates, keep=LINE_KEYS)
         replaced = stamped.select(SALES_ID).where(F.col(SALES_ID).isNotNull()).distinct()
-        kept = self._current("fact_lines", lines).join(replaced, SALES_ID, "left_anti")
+        kept = self.tables["fact_lines"].read(lines.schema).join(replaced, SALES_ID, "left_anti")
         written["fact_lines"] = self._commit("fact_lines", kept.unionByName(lines))
         return written
 
