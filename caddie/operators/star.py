@@ -1,6 +1,6 @@
 """The sales star schema: five dimensions around one fact table.
 
-Built from staged lines in full on every run, as the warehouse models are:
+Built from staged lines in full on every run:
 
 * ``dim_order``    - distinct order numbers
 * ``dim_store``    - distinct (name, address, postcode, town)
@@ -13,8 +13,8 @@ Built from staged lines in full on every run, as the warehouse models are:
 Surrogate ids number each dimension 1..n in ascending order of all its
 columns (text in binary order, NULLs last), so they do not depend on input
 partitioning.  Dimensions are distinct over all their attributes but looked up
-on fewer (store name, customer email, product label and brand), exactly as the
-warehouse does: a natural key with two dimension rows multiplies its lines.
+on fewer (store name, customer email, product label and brand), so a natural
+key with two dimension rows multiplies its lines.
 :mod:`caddie.operators.quality` reports such keys.
 
 Joins are plain equality joins left to the planner: small dimensions are

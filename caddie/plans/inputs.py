@@ -1,8 +1,8 @@
 """Inputs of the published queries: staged lines and the materialised star of a data folder.
 
 The star is built once per session and data folder and written as Parquet
-tables under the session's checkpoint folder, as a warehouse materialises its
-models; later queries scan those tables.  The memo is keyed by the folder
+tables under the session's checkpoint folder, so that built models are kept
+as tables; later queries scan those tables.  The memo is keyed by the folder
 and by the name, size and modification time of every input file, so a
 changed input is rebuilt rather than served stale.
 """

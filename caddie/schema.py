@@ -1,4 +1,4 @@
-"""The raw sales contract: the 25 exported columns, their types and text limits."""
+"""The raw sales layout: the 25 exported columns, their types and text limits."""
 
 from __future__ import annotations
 
@@ -43,7 +43,7 @@ RAW_SCHEMA = T.StructType([T.StructField(n, t, True) for n, t in RAW_COLUMNS])
 LOADED_SCHEMA = T.StructType(RAW_SCHEMA.fields + [T.StructField(LOAD_TS, T.TimestampNTZType(), True)])
 STAGED_NAMES: list[str] = [SALES_ID, *RAW_NAMES, LOAD_TS]
 
-# Maximum text length per column, in characters, as declared by the warehouse DDL.
+# Maximum text length per column, in characters, as the sales table declares them.
 TEXT_LIMITS: dict[str, int] = {
     "store_name": 50,
     "store_address": 100,

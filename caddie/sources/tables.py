@@ -45,7 +45,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw sales lines, held to the 25-column contract plus ``load_timestamp``."""
+    """Raw sales lines, held to the 25-column layout plus ``load_timestamp``."""
     df = read_table(spark, data_dir, SALES_LINES)
     return df.select(
         *[F.col(f.name).cast(f.dataType).alias(f.name) for f in LOADED_SCHEMA.fields]
