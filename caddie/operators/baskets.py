@@ -276,10 +276,13 @@ def anchor_lift_all_labels(
 
     Each order's distinct labels are joined with each other on the order id,
     so the work grows with the square of distinct labels per order, not of lines.
+    Only labels above ``min_item_support`` can be a consequent, so the Y side
+    holds those labels alone.
     """
     table = order_labels(star).select("order_id", "label_key", "lines")
     anchors_per_key = table.groupBy("label_key").agg(F.count(F.lit(1)).alias("anchor_orders"))
-    a, b = table.alias("a"), table.alias("b")
+    consequents = _restricted(table, frequent_label_keys(star, min_item_support))
+    a, b = table.alias("a"), consequents.alias("b")
     pairs = a.join(b, (F.col("a.order_id") == F.col("b.order_id")) & (F.col("a.label_key") != F.col("b.label_key")))
     per_pair = pairs.groupBy(F.col("a.label_key").alias("anchor_key"), F.col("b.label_key").alias("label_key")).agg(
         F.sum("b.lines").cast("bigint").alias("lines")
@@ -313,10 +316,41 @@ def anchor_lift_all_labels(
 # Pair rules
 
 
-def pair_counts(star: Star, self_pairs: bool = True) -> DataFrame:
-    """(x_key, y_key, cooccurrences): orders holding each label pair formed by product ids p < q."""
+def frequent_label_keys(star: Star, min_support: float) -> DataFrame:
+    """(label_key) of the labels whose rounded support exceeds ``min_support``.
+
+    A pair is never in more orders than either of its labels and rounding
+    keeps that order, so a pair or rule whose support must exceed a threshold
+    can only involve such labels.  Their number is bounded by the mean number
+    of labels per order times 100 / ``min_support``, whatever the data size.
+    """
+    frequent = product_support(star).where(F.col("support") > F.lit(min_support)).select(
+        F.col("product_label").alias("_label")
+    )
+    names = label_names(star)
+    return names.join(frequent, names["product_label"].eqNullSafe(frequent["_label"]), "left_semi").select(
+        "label_key"
+    )
+
+
+def _restricted(table: DataFrame, keys: DataFrame | None) -> DataFrame:
+    return table if keys is None else table.join(keys, "label_key", "left_semi")
+
+
+def pair_counts(
+    star: Star,
+    self_pairs: bool = True,
+    x_keys: DataFrame | None = None,
+    y_keys: DataFrame | None = None,
+) -> DataFrame:
+    """(x_key, y_key, cooccurrences): orders holding each label pair formed by product ids p < q.
+
+    ``x_keys`` and ``y_keys`` restrict the labels allowed on each side; they are
+    applied to the order-label table before the self-join, so pairs that
+    cannot qualify are never formed.
+    """
     table = order_labels(star)
-    a, b = table.alias("a"), table.alias("b")
+    a, b = _restricted(table, x_keys).alias("a"), _restricted(table, y_keys).alias("b")
     cross_label = a.join(
         b,
         (F.col("a.order_id") == F.col("b.order_id"))
@@ -328,7 +362,8 @@ def pair_counts(star: Star, self_pairs: bool = True) -> DataFrame:
     if not self_pairs:
         return cross_label
     same_label = (
-        table.where(F.col("products") >= 2)
+        _restricted(_restricted(table, x_keys), y_keys)
+        .where(F.col("products") >= 2)
         .groupBy("label_key")
         .agg(F.count(F.lit(1)).alias("cooccurrences"))
         .select(F.col("label_key").alias("x_key"), F.col("label_key").alias("y_key"), "cooccurrences")
@@ -340,26 +375,59 @@ def _pair_label(x: str = "label_x", y: str = "label_y") -> F.Column:
     return F.concat(F.lit("("), F.col(x), F.lit(", "), F.col(y), F.lit(")"))
 
 
-def label_pairs(star: Star, self_pairs: bool = True) -> DataFrame:
-    """(label_x, label_y, pair, cooccurrences) of every label pair."""
-    counts = pair_counts(star, self_pairs)
+def label_pairs(
+    star: Star,
+    self_pairs: bool = True,
+    x_keys: DataFrame | None = None,
+    y_keys: DataFrame | None = None,
+) -> DataFrame:
+    """(label_x, label_y, pair, cooccurrences) of every label pair, optionally restricted per side."""
+    counts = pair_counts(star, self_pairs, x_keys, y_keys)
     named = _name(_name(counts, star, "x_key", "label_x"), star, "y_key", "label_y")
     return named.select("label_x", "label_y", _pair_label().alias("pair"), "cooccurrences")
 
 
-def top_pairs(star: Star, k: int = 10) -> DataFrame:
-    """The k pairs bought together in the most orders; ties by label_x, then label_y."""
-    return (
-        label_pairs(star)
-        .orderBy(F.desc("cooccurrences"), F.asc_nulls_last("label_x"), F.asc_nulls_last("label_y"))
+def label_order_counts(star: Star) -> DataFrame:
+    """(label_key, orders): orders of the order-label table holding each label."""
+    return order_labels(star).groupBy("label_key").agg(F.count(F.lit(1)).alias("orders"))
+
+
+def top_pairs(star: Star, k: int = 10, probe_labels: int | None = None) -> DataFrame:
+    """The k pairs bought together in the most orders; ties by label_x, then label_y.
+
+    Exact in two passes.  The pairs among the ``probe_labels`` most-bought
+    labels are real pairs, so the k-th highest count c among them is a lower
+    bound on the k-th highest count overall.  A pair is in no more orders than
+    either label, so every pair that can still rank in the top k has both
+    labels in at least c orders: only those labels are paired in the second
+    pass.  When the probe finds fewer than k pairs, every label is paired.
+    """
+    order = [F.desc("cooccurrences"), F.asc_nulls_last("label_x"), F.asc_nulls_last("label_y")]
+    if k <= 0:
+        return label_pairs(star).limit(0)
+    counts = label_order_counts(star)
+    probe = counts.orderBy(F.desc("orders"), "label_key").limit(probe_labels or max(4 * k, 64)).select("label_key")
+    found = (
+        pair_counts(star, x_keys=probe, y_keys=probe)
+        .orderBy(F.desc("cooccurrences"))
         .limit(k)
+        .select("cooccurrences")
+        .collect()
     )
+    keys = None
+    if len(found) == k:
+        bound = found[-1]["cooccurrences"]
+        keys = counts.where(F.col("orders") >= F.lit(bound)).select("label_key")
+    return label_pairs(star, x_keys=keys, y_keys=keys).orderBy(*order).limit(k)
 
 
 def pair_support(star: Star, min_support: float = 20) -> DataFrame:
     """(label_x, label_y, pair, cooccurrences, support) above ``min_support``, highest first."""
     n_orders = order_count(star).scalar()
-    df = label_pairs(star).withColumn("support", percent_of_counts("cooccurrences", n_orders))
+    frequent = frequent_label_keys(star, min_support)
+    df = label_pairs(star, x_keys=frequent, y_keys=frequent).withColumn(
+        "support", percent_of_counts("cooccurrences", n_orders)
+    )
     return df.where(F.col("support") > F.lit(min_support)).orderBy(
         F.desc("support"), F.asc_nulls_last("label_x"), F.asc_nulls_last("label_y")
     )
@@ -375,8 +443,8 @@ def _with_item_orders(df: DataFrame, star: Star, label: str, prefix: str) -> Dat
     return joined.drop(f"_{prefix}_label")
 
 
-def _scored_pairs(star: Star) -> DataFrame:
-    pairs = _with_item_orders(label_pairs(star), star, "label_x", "x")
+def _scored_pairs(star: Star, y_keys: DataFrame | None = None) -> DataFrame:
+    pairs = _with_item_orders(label_pairs(star, y_keys=y_keys), star, "label_x", "x")
     pairs = _with_item_orders(pairs, star, "label_y", "y")
     return pairs.withColumn("confidence", percent_of_counts("cooccurrences", "orders_x"))
 
@@ -394,8 +462,13 @@ def pair_confidence(star: Star, min_confidence: float = 80) -> DataFrame:
 def pair_lift(
     star: Star, min_item_support: float = 20, min_confidence: float = 80, min_lift: float = 1
 ) -> DataFrame:
-    """Rules X => Y with Y's support and the lift, filtered on all three, highest lift first."""
-    df = _scored_pairs(star).withColumn("lift", lift_from_percents("confidence", "support_y"))
+    """Rules X => Y with Y's support and the lift, filtered on all three, highest lift first.
+
+    Only labels above ``min_item_support`` can be a consequent, so pairs are
+    formed with those labels alone on the Y side.
+    """
+    frequent = frequent_label_keys(star, min_item_support)
+    df = _scored_pairs(star, y_keys=frequent).withColumn("lift", lift_from_percents("confidence", "support_y"))
     kept = (
         (F.col("support_y") > F.lit(min_item_support))
         & (F.col("confidence") > F.lit(min_confidence))
@@ -411,8 +484,19 @@ def pair_lift(
 def pair_rules_both_directions(
     star: Star, min_item_support: float = 20, min_confidence: float = 80, min_lift: float = 1
 ) -> DataFrame:
-    """Rules X => Y and Y => X for every pair of two different labels, with all three measures."""
-    pairs = label_pairs(star, self_pairs=False).where(~F.col("label_x").eqNullSafe(F.col("label_y")))
+    """Rules X => Y and Y => X for every pair of two different labels, with all three measures.
+
+    A rule needs a consequent above ``min_item_support``, so only pairs with
+    at least one such label are formed: those whose Y side is frequent, and
+    those whose X side is frequent and Y side is not.
+    """
+    frequent = frequent_label_keys(star, min_item_support)
+    infrequent = label_names(star).select("label_key").join(frequent, "label_key", "left_anti")
+    pairs = (
+        label_pairs(star, self_pairs=False, y_keys=frequent)
+        .unionByName(label_pairs(star, self_pairs=False, x_keys=frequent, y_keys=infrequent))
+        .where(~F.col("label_x").eqNullSafe(F.col("label_y")))
+    )
     forward = pairs.select(F.col("label_x").alias("antecedent"), F.col("label_y").alias("consequent"), "cooccurrences")
     backward = pairs.select(F.col("label_y").alias("antecedent"), F.col("label_x").alias("consequent"), "cooccurrences")
     rules = forward.unionByName(backward)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from caddie.functions import signed_percent
 from caddie.operators.star import Star
+from caddie.operators.surrogate import ordered_positions
 
 REVENUE_TYPE = "decimal(24,2)"
 NET_TYPE = "decimal(22,2)"
@@ -194,22 +195,49 @@ def revenue_rollup(star: Star) -> DataFrame:
 def product_rank(star: Star) -> DataFrame:
     """Labels of :func:`revenue_by_product` ranked by falling revenue; ties share a rank.
 
-    One row per product label, so the unpartitioned window sorts catalogue-sized data.
+    The rank of a label is the position of the first label with the same
+    revenue.  Positions come from a range-partitioned numbering, so no task
+    sorts the whole catalogue; the first position per revenue value is a
+    partial aggregation, which keeps a revenue shared by many labels cheap.
     """
-    ranked = revenue_by_product(star).withColumn(
-        "revenue_rank", F.rank().over(Window.orderBy(F.desc_nulls_last("revenue")))
-    )
-    return ranked.orderBy(F.desc_nulls_last("revenue"), F.asc_nulls_last("product_label"))
+    order = [F.desc_nulls_last("revenue"), F.asc_nulls_last("product_label")]
+    numbered = ordered_positions(revenue_by_product(star), order, "_row")
+    firsts = numbered.groupBy("revenue").agg(F.min("_row").cast("int").alias("revenue_rank"))
+    ranked = numbered.join(firsts, "revenue").select("product_label", "revenue", "revenue_rank")
+    return ranked.orderBy(*order)
+
+
+def _int_div(a: Column, b: Column) -> Column:
+    """Exact integer quotient of non-negative integers."""
+    return ((a - a % b) / b).cast("bigint")
+
+
+def ntile_of_position(position: Column, total: Column, buckets: int) -> Column:
+    """The bucket (1..buckets) of a 1-based position among ``total`` ordered rows.
+
+    As ``NTILE``: the first ``total mod buckets`` buckets hold one row more than
+    the others, and with fewer rows than buckets each row is its own bucket.
+    """
+    n = F.lit(buckets).cast("bigint")
+    base = _int_div(total, n)
+    rest = total % n
+    in_larger = rest * (base + 1)
+    larger = _int_div(position - 1, base + 1) + 1
+    smaller = rest + _int_div(position - 1 - in_larger, F.greatest(base, F.lit(1).cast("bigint"))) + 1
+    return F.when(position <= in_larger, larger).otherwise(smaller).cast("int")
 
 
 def product_centile(star: Star, buckets: int = 100) -> DataFrame:
     """(product_label, revenue, centile): every label, zero and NULL totals included; 1 is best.
 
-    Ties are broken by label so that the buckets are reproducible.
+    Ties are broken by label so that the buckets are reproducible.  Buckets
+    follow from each label's position and the label count, both computed
+    without gathering the labels into one task.
     """
     order = [F.desc_nulls_last("revenue"), F.asc_nulls_last("product_label")]
-    df = revenue_by(star, ["product_label"]).withColumn(
-        "centile", F.ntile(buckets).over(Window.orderBy(*order))
+    numbered = ordered_positions(revenue_by(star, ["product_label"]), order, "_row", total_col="_n")
+    df = numbered.select(
+        "product_label", "revenue", ntile_of_position(F.col("_row"), F.col("_n"), buckets).alias("centile")
     )
     return df.orderBy(*order)
 

@@ -7,7 +7,8 @@ sorted inside each partition and pinned with a reliable checkpoint, so that
 partition contents are fixed.  Each row's position inside its partition plus
 the sizes of all earlier partitions gives its global row number.  Only one
 count per partition crosses to the small offsets table, whose size is bounded
-by the number of partitions.
+by the number of partitions.  Ranks and equal-sized buckets (``rank`` and
+``ntile`` over a whole table) are derived from these positions.
 """
 
 from __future__ import annotations
@@ -24,23 +25,24 @@ def _sort_keys(order_cols: list[str]) -> list[Column]:
     return [F.col(c).asc_nulls_last() for c in order_cols]
 
 
-def dense_ordered_ids(
+def ordered_positions(
     df: DataFrame,
-    order_cols: list[str],
-    id_col: str,
+    sort_keys: list[Column],
+    position_col: str,
+    total_col: str | None = None,
     num_partitions: int | None = None,
 ) -> DataFrame:
-    """Prefix ``df`` with ``id_col`` numbering its rows 1..n in ascending order of ``order_cols``.
+    """Prefix ``df`` with ``position_col`` numbering its rows 1..n in the order of ``sort_keys``.
 
-    Text sorts in binary (code point) order and NULLs sort last.  The columns
-    should order the rows totally (a distinct table sorted on all its
-    columns does); then the ids do not depend on how the input was partitioned.
+    ``sort_keys`` are sort expressions such as ``F.desc_nulls_last("revenue")``;
+    they should order the rows totally for the numbering to be reproducible.
+    With ``total_col`` every row also carries n, the number of rows, taken from
+    the per-partition counts rather than from a second pass over the data.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = _sort_keys(order_cols)
-    pinned = df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys).checkpoint(eager=True)
+    pinned = df.repartitionByRange(parts, *sort_keys).sortWithinPartitions(*sort_keys).checkpoint(eager=True)
 
     mid = F.monotonically_increasing_id()
     located = pinned.select(
@@ -52,8 +54,26 @@ def dense_ordered_ids(
     offsets = sizes.select(
         "_part",
         (F.sum("_size").over(Window.orderBy("_part")) - F.col("_size")).alias("_offset"),
+        F.sum("_size").over(Window.partitionBy()).alias("_total"),
     )
+    extra = [F.col("_total").cast("bigint").alias(total_col)] if total_col else []
     return located.join(F.broadcast(offsets), "_part").select(
-        (F.col("_offset") + F.col("_pos") + 1).cast("bigint").alias(id_col),
+        (F.col("_offset") + F.col("_pos") + 1).cast("bigint").alias(position_col),
+        *extra,
         *[F.col(c) for c in df.columns],
     )
+
+
+def dense_ordered_ids(
+    df: DataFrame,
+    order_cols: list[str],
+    id_col: str,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Prefix ``df`` with ``id_col`` numbering its rows 1..n in ascending order of ``order_cols``.
+
+    Text sorts in binary (code point) order and NULLs sort last.  The columns
+    should order the rows totally (a distinct table sorted on all its
+    columns does); then the ids do not depend on how the input was partitioned.
+    """
+    return ordered_positions(df, _sort_keys(order_cols), id_col, num_partitions=num_partitions)
