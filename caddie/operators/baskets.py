@@ -342,23 +342,34 @@ def pair_counts(
     self_pairs: bool = True,
     x_keys: DataFrame | None = None,
     y_keys: DataFrame | None = None,
+    min_confidence: float | None = None,
 ) -> DataFrame:
     """(x_key, y_key, cooccurrences): orders holding each label pair formed by product ids p < q.
 
     ``x_keys`` and ``y_keys`` restrict the labels allowed on each side; they are
     applied to the order-label table before the self-join, so pairs that
-    cannot qualify are never formed.
+    cannot qualify are never formed.  With ``min_confidence`` only pairs whose
+    rule X => Y can exceed it are counted: n(X,Y) is at most n(Y), so the
+    rounded share pct(n(Y), n(X)) must already exceed it.  That test is a
+    condition of the self-join, so failing pairs never reach the aggregation.
     """
     table = order_labels(star)
-    a, b = _restricted(table, x_keys).alias("a"), _restricted(table, y_keys).alias("b")
-    cross_label = a.join(
-        b,
+    a_side, b_side = _restricted(table, x_keys), _restricted(table, y_keys)
+    condition = (
         (F.col("a.order_id") == F.col("b.order_id"))
         & (F.col("a.label_key") != F.col("b.label_key"))
-        & (F.col("a.low_id") < F.col("b.high_id")),
-    ).groupBy(F.col("a.label_key").alias("x_key"), F.col("b.label_key").alias("y_key")).agg(
-        F.count(F.lit(1)).alias("cooccurrences")
-    )
+        & (F.col("a.low_id") < F.col("b.high_id"))
+    )
+    if min_confidence is not None:
+        counts = label_order_counts(star).select("label_key", F.col("orders").alias("label_orders"))
+        a_side, b_side = a_side.join(counts, "label_key"), b_side.join(counts, "label_key")
+        condition = condition & (
+            percent_of_counts(F.col("b.label_orders"), F.col("a.label_orders")) > F.lit(min_confidence)
+        )
+    a, b = a_side.alias("a"), b_side.alias("b")
+    cross_label = a.join(b, condition).groupBy(
+        F.col("a.label_key").alias("x_key"), F.col("b.label_key").alias("y_key")
+    ).agg(F.count(F.lit(1)).alias("cooccurrences"))
     if not self_pairs:
         return cross_label
     same_label = (
@@ -368,6 +379,9 @@ def pair_counts(
         .agg(F.count(F.lit(1)).alias("cooccurrences"))
         .select(F.col("label_key").alias("x_key"), F.col("label_key").alias("y_key"), "cooccurrences")
     )
+    if min_confidence is not None:
+        # A label paired with itself has a confidence of at most 100.
+        same_label = same_label.where(F.lit(100) > F.lit(min_confidence))
     return cross_label.unionByName(same_label)
 
 
@@ -380,9 +394,10 @@ def label_pairs(
     self_pairs: bool = True,
     x_keys: DataFrame | None = None,
     y_keys: DataFrame | None = None,
+    min_confidence: float | None = None,
 ) -> DataFrame:
-    """(label_x, label_y, pair, cooccurrences) of every label pair, optionally restricted per side."""
-    counts = pair_counts(star, self_pairs, x_keys, y_keys)
+    """(label_x, label_y, pair, cooccurrences) of every label pair, optionally restricted as in :func:`pair_counts`."""
+    counts = pair_counts(star, self_pairs, x_keys, y_keys, min_confidence)
     named = _name(_name(counts, star, "x_key", "label_x"), star, "y_key", "label_y")
     return named.select("label_x", "label_y", _pair_label().alias("pair"), "cooccurrences")
 
@@ -443,15 +458,22 @@ def _with_item_orders(df: DataFrame, star: Star, label: str, prefix: str) -> Dat
     return joined.drop(f"_{prefix}_label")
 
 
-def _scored_pairs(star: Star, y_keys: DataFrame | None = None) -> DataFrame:
-    pairs = _with_item_orders(label_pairs(star, y_keys=y_keys), star, "label_x", "x")
+def _scored_pairs(
+    star: Star, y_keys: DataFrame | None = None, min_confidence: float | None = None
+) -> DataFrame:
+    pairs = label_pairs(star, y_keys=y_keys, min_confidence=min_confidence)
+    pairs = _with_item_orders(pairs, star, "label_x", "x")
     pairs = _with_item_orders(pairs, star, "label_y", "y")
     return pairs.withColumn("confidence", percent_of_counts("cooccurrences", "orders_x"))
 
 
 def pair_confidence(star: Star, min_confidence: float = 80) -> DataFrame:
-    """One-directional rules X => Y (X the lower product id) above ``min_confidence``, lowest first."""
-    df = _scored_pairs(star).select(
+    """One-directional rules X => Y (X the lower product id) above ``min_confidence``, lowest first.
+
+    Pairs whose Y is in too few orders for the threshold are skipped while
+    pairing (see :func:`pair_counts`).
+    """
+    df = _scored_pairs(star, min_confidence=min_confidence).select(
         "label_x", "label_y", "pair", "cooccurrences", "orders_x", "confidence"
     )
     return df.where(F.col("confidence") > F.lit(min_confidence)).orderBy(
@@ -468,7 +490,9 @@ def pair_lift(
     formed with those labels alone on the Y side.
     """
     frequent = frequent_label_keys(star, min_item_support)
-    df = _scored_pairs(star, y_keys=frequent).withColumn("lift", lift_from_percents("confidence", "support_y"))
+    df = _scored_pairs(star, y_keys=frequent, min_confidence=min_confidence).withColumn(
+        "lift", lift_from_percents("confidence", "support_y")
+    )
     kept = (
         (F.col("support_y") > F.lit(min_item_support))
         & (F.col("confidence") > F.lit(min_confidence))

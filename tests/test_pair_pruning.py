@@ -100,3 +100,11 @@ def test_both_directions_pruned_equals_all_pairs(star, item_support):
     got = baskets.pair_rules_both_directions(star, min_item_support=item_support, min_confidence=20, min_lift=1)
     cols = ["antecedent", "consequent", "cooccurrences", "confidence", "support_consequent", "lift"]
     assert _rows(got, cols) == _rows(want, cols)
+
+
+@pytest.mark.parametrize("min_confidence", [0, 20, 50, 80, 99.99, 100])
+def test_pair_confidence_bound_equals_all_pairs(star, min_confidence):
+    want = _all_pairs_scored(star).where(F.col("confidence") > F.lit(min_confidence))
+    got = baskets.pair_confidence(star, min_confidence)
+    cols = ["label_x", "label_y", "cooccurrences", "orders_x", "confidence"]
+    assert _rows(got, cols) == _rows(want, cols)
