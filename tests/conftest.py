@@ -31,6 +31,9 @@ def spark():
         app_name="caddie-tests",
         shuffle_partitions=8,
         checkpoint_dir=os.path.join(scratch, "checkpoints"),
+        # Local mode runs tasks and cached blocks in the driver's heap; the
+        # default 1 GB runs out over the whole suite.
+        extra_conf={"spark.driver.memory": "4g"},
     )
     session.sparkContext.setLogLevel("ERROR")
     yield session
