@@ -63,9 +63,11 @@ def test_no_unpartitioned_window_over_line_sized_data(spark, sf001, name):
     assert not UNPARTITIONED_WINDOW.search(plan)
 
 
-def test_unpartitioned_windows_only_rank_labels(spark, sf001):
-    plan = Q.product_rank(spark, sf001)._jdf.queryExecution().sparkPlan().toString()
-    assert len(UNPARTITIONED_WINDOW.findall(plan)) == 1
+@pytest.mark.parametrize("name", ["product_rank", "product_centile"])
+def test_whole_table_ranks_sort_only_partition_counts(spark, sf001, name):
+    """The one ordered window without partitioning sorts one row per partition, never the labels."""
+    plan = getattr(Q, name)(spark, sf001)._jdf.queryExecution().sparkPlan().toString()
+    assert [column.split("#")[0] for column, _ in UNPARTITIONED_WINDOW.findall(plan)] == ["_part"]
 
 
 def test_scans_prune_columns(spark, sf001):
