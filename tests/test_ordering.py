@@ -71,3 +71,35 @@ def test_rank_from_first_position_matches_rank(spark):
     got = {(r.k, r.r) for r in numbered.join(firsts, "v").select("k", "r").collect()}
     want = {(r.k, r.r) for r in df.select("k", F.rank().over(Window.orderBy(F.desc("v"))).alias("r")).collect()}
     assert got == want
+
+
+def _python_ntile(position: int, total: int, buckets: int) -> int:
+    base, rest = divmod(total, buckets)
+    in_larger = rest * (base + 1)
+    if position <= in_larger:
+        return (position - 1) // (base + 1) + 1
+    return rest + (position - 1 - in_larger) // base + 1
+
+
+def test_buckets_stay_exact_for_very_large_tables(spark):
+    totals = [10**12 + 37, 2**40 + 99, 10**15 + 1]
+    cases = []
+    for total in totals:
+        for buckets in (7, 100):
+            base, rest = divmod(total, buckets)
+            edge = rest * (base + 1)
+            for position in {1, base, base + 1, base + 2, edge - 1, edge, edge + 1, total - 1, total}:
+                if 1 <= position <= total:
+                    cases.append((position, total, buckets))
+    df = spark.createDataFrame(cases, "position bigint, total bigint, buckets int")
+    got = []
+    for buckets in (7, 100):
+        part = df.where(F.col("buckets") == buckets)
+        got += [
+            (r.position, r.total, buckets, r.b)
+            for r in part.select(
+                "position", "total", ntile_of_position(F.col("position"), F.col("total"), buckets).alias("b")
+            ).collect()
+        ]
+    want = [(p, t, b, _python_ntile(p, t, b)) for p, t, b in cases]
+    assert sorted(got) == sorted(want)
