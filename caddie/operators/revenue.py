@@ -131,10 +131,8 @@ def revenue_by_resident(star: Star, town: str) -> DataFrame:
         "customer_id",
         F.concat("customer_last_name", F.lit(" "), "customer_first_name").alias("customer_name"),
     )
-    partial = star.fact_sales.groupBy("customer_id").agg(F.sum("amount_gross").alias("revenue"))
-    df = partial.join(residents, "customer_id").select(
-        "customer_id", "customer_name", F.col("revenue").cast(REVENUE_TYPE).alias("revenue")
-    )
+    lines = star.fact_sales.select("customer_id", "amount_gross").join(residents, "customer_id")
+    df = lines.groupBy("customer_id", "customer_name").agg(F.sum("amount_gross").cast(REVENUE_TYPE).alias("revenue"))
     return _highest_first(df, "customer_id")
 
 

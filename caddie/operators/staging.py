@@ -8,11 +8,11 @@ every staged row sharing one of its ids and inserts all its own rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caddie.functions import sales_id
-from caddie.schema import LOAD_TS, RAW_NAMES, SALES_ID, STAGED_NAMES
+from caddie.schema import LOAD_TS, RAW_NAMES, SALES_ID
 
 
 def stage_sales(raw: DataFrame) -> DataFrame:
@@ -20,30 +20,28 @@ def stage_sales(raw: DataFrame) -> DataFrame:
     return raw.select(sales_id().alias(SALES_ID), *RAW_NAMES, LOAD_TS)
 
 
-def high_water_mark(staged: DataFrame, ts_col: str = LOAD_TS) -> Column:
-    """The greatest load time of ``staged`` as a scalar subquery column (NULL when empty)."""
-    return staged.agg(F.max(ts_col)).scalar()
-
-
-def rows_after(source: DataFrame, mark: Column, ts_col: str = LOAD_TS) -> DataFrame:
-    """Rows of ``source`` stamped strictly after ``mark``.
+def new_rows(source: DataFrame, target: DataFrame, ts_col: str = LOAD_TS) -> DataFrame:
+    """Rows of ``source`` stamped strictly after the latest load of ``target``.
 
-    With no mark (an empty target: the first run) every row is kept,
-    unstamped ones included; otherwise unstamped rows never qualify.
+    The latest load is one value, looked up first, so that the comparison
+    reaches the file scan.  With an empty target (the first run) every row is
+    kept, unstamped ones included; otherwise unstamped rows never qualify.
     """
-    return source.where(F.coalesce(F.col(ts_col) > mark, mark.isNull()))
+    mark = target.agg(F.max(ts_col).cast("string")).first()[0]
+    return rows_after(source, mark, ts_col)
 
 
-def new_rows(source: DataFrame, target: DataFrame, ts_col: str = LOAD_TS) -> DataFrame:
-    """Rows of ``source`` newer than the latest load of ``target``."""
-    return rows_after(source, high_water_mark(target, ts_col), ts_col)
+def rows_after(source: DataFrame, mark: str | None, ts_col: str = LOAD_TS) -> DataFrame:
+    """Rows of ``source`` stamped strictly after ``mark``; all rows without a mark."""
+    return source if mark is None else source.where(F.col(ts_col) > F.lit(mark).cast("timestamp_ntz"))
 
 
 def upsert(target: DataFrame, batch: DataFrame, key: str = SALES_ID) -> DataFrame:
     """Target rows whose key the batch does not hold, plus every batch row.
 
     A NULL key never matches, so such target rows stay.  Repeated rows of the
-    batch are all kept.  Applying the same batch twice gives the same table.
+    batch are all kept.  Rows without a key are added by every application; the
+    staging table therefore skips a batch that it has just applied.
     The anti join shuffles on the key; adaptive execution splits a hot key.
     """
     batch_keys = batch.select(key).where(F.col(key).isNotNull()).distinct()
@@ -68,7 +66,3 @@ def latest_rows_per_key(staged: DataFrame, key: str = SALES_ID, ts_col: str = LO
     latest = keyed.groupBy(key).agg(F.max(ts_col).alias(ts_col))
     winners = keyed.join(latest, [key, ts_col], "left_semi")
     return winners.unionByName(stamped.where(F.col(key).isNull())).select(*staged.columns)
-
-
-def staged_columns(df: DataFrame) -> DataFrame:
-    return df.select(*STAGED_NAMES)

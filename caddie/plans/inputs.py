@@ -31,14 +31,18 @@ def staged_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def input_signature(spark: SparkSession, paths: list[str]) -> tuple:
-    """(path, size, modification time) of every file under ``paths``, from a file listing."""
+    """Number, total size and a checksum of the names, sizes and times of all files under ``paths``."""
     listing = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
         .load(paths)
-        .select("path", "length", F.col("modificationTime").cast("string"))
+        .agg(
+            F.count(F.lit(1)),
+            F.sum("length"),
+            F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")),
+        )
     )
-    return tuple(sorted(tuple(r) for r in listing.collect()))
+    return tuple(listing.first())
 
 
 def parquet_writer(root: str):

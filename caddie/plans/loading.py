@@ -20,7 +20,7 @@ from caddie.operators.staging import latest_rows_per_key, new_rows, rows_after,
 from caddie.operators.star import build_star_from_staged
 from caddie.schema import LOAD_TS, LOADED_SCHEMA, RAW_NAMES, SALES_ID, STAGED_NAMES
 from caddie.session import new_work_dir
-from caddie.sources.export_files import classify_export_lines, rejected_lines, valid_sales_rows
+from caddie.sources.export_files import classify_export_lines, rejected_lines
 from caddie.sources.tables import (
     SALES_LINES,
     read_export_lines,
@@ -29,9 +29,18 @@ from caddie.sources.tables import (
     read_vat_rates,
     table_path,
 )
-from caddie.sources.versioned import VersionedTable
+from caddie.sources.versioned import TableSet, VersionedTable
 
 RAW_TABLE_SCHEMA = T.StructType(LOADED_SCHEMA.fields + [T.StructField("file_name", T.StringType(), True)])
+FILE_LINES_SCHEMA = T.StructType(
+    [
+        T.StructField("file_name", T.StringType()),
+        T.StructField("line_no", T.IntegerType()),
+        T.StructField("line", T.StringType()),
+        T.StructField("reason", T.StringType()),
+        *LOADED_SCHEMA.fields,
+    ]
+)
 STAR_TABLES = ["stg_sales", "dim_order", "dim_store", "dim_product", "dim_customer", "dim_date", "fact_sales"]
 
 
@@ -73,15 +82,18 @@ class StagingTable:
         commit = self.table.latest_commit()
         return None if commit is None else commit.get("high_water_mark")
 
-    def _touched(self, rows: DataFrame) -> tuple[list[str | None], str | None]:
-        """The order months ``rows`` fall in and their greatest stamp (one small aggregate)."""
+    def _touched(self, rows: DataFrame) -> tuple[list[str | None], str | None, str]:
+        """The order months ``rows`` fall in, their greatest stamp and a checksum (one small aggregate)."""
         stats = rows.agg(
             F.collect_set(staging_partition()).alias("months"),
             F.max(F.col("order_date").isNull().cast("int")).alias("undated"),
             F.max(LOAD_TS).alias("mark"),
+            F.count(F.lit(1)).alias("rows"),
+            F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)")).alias("hashes"),
         ).first()
         months = list(stats["months"]) + ([None] if stats["undated"] else [])
-        return months, None if stats["mark"] is None else stats["mark"].isoformat()
+        mark = None if stats["mark"] is None else stats["mark"].isoformat()
+        return months, mark, f"{stats['rows']}:{stats['hashes']}"
 
     def _later_mark(self, mark: str | None) -> str | None:
         marks = [m for m in (self.high_water_mark(), mark) if m]
@@ -89,7 +101,7 @@ class StagingTable:
 
     def replace(self, staged: DataFrame) -> dict:
         """Start the table from already staged rows."""
-        _, mark = self._touched(staged)
+        _, mark, _ = self._touched(staged)
         return self.table.commit_partitions(
             staged.select(*STAGED_NAMES), staging_partition(), high_water_mark=self._later_mark(mark)
         )
@@ -97,7 +109,7 @@ class StagingTable:
     def merge(self, staged: DataFrame, **metadata) -> dict:
         """Merge stamped staged rows: for every sales id the rows of its newest stamp remain."""
         rows = staged.where(F.col(LOAD_TS).isNotNull()).select(*STAGED_NAMES)
-        months, mark = self._touched(rows)
+        months, mark, _ = self._touched(rows)
         if mark is None:
             return self.table.latest_commit() or {}
         merged = latest_rows_per_key(self.read(months).unionByName(rows))
@@ -108,14 +120,23 @@ class StagingTable:
     def load(self, raw: DataFrame) -> dict:
         """Stage the raw rows newer than the high-water mark; returns the commit record."""
         mark = self.high_water_mark()
-        return self.merge(stage_sales(rows_after(raw, F.lit(mark).cast("timestamp_ntz"))))
+        return self.merge(stage_sales(rows_after(raw, mark)))
 
     def upsert(self, batch: DataFrame) -> dict:
-        """Merge one staged batch by sales id: matching rows replaced, the others inserted."""
+        """Merge one staged batch by sales id: matching rows replaced, the others inserted.
+
+        The batch's checksum is committed with its rows, so applying the batch
+        again right away, as a restarted job does, changes nothing.
+        """
         rows = batch.select(*STAGED_NAMES)
-        months, mark = self._touched(rows)
+        months, mark, checksum = self._touched(rows)
+        latest = self.table.latest_commit()
+        if latest is not None and latest.get("batch") == checksum:
+            return latest
         merged = upsert(self.read(months), rows, SALES_ID)
-        return self.table.commit_partitions(merged, staging_partition(), high_water_mark=self._later_mark(mark))
+        return self.table.commit_partitions(
+            merged, staging_partition(), high_water_mark=self._later_mark(mark), batch=checksum
+        )
 
 
 def stage_sales_incremental(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -153,9 +174,15 @@ def upsert_sales(
 # ---------------------------------------------------------------- export files
 
 
-def ingest_sales_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed raw rows of every valid data line of the folder's export files."""
-    return valid_sales_rows(read_export_lines(spark, data_dir))
+def ingest_sales_files(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Load the folder's export files into the raw sales table; returns the typed rows loaded from files.
+
+    Valid lines are stamped and appended, the others quarantined, and files
+    loaded before are skipped.
+    """
+    raw = RawSalesTable(spark, warehouse or new_work_dir(spark, "ingest"))
+    raw.load_files(read_export_lines(spark, data_dir))
+    return raw.file_lines().where(F.col("reason").isNull()).select("file_name", "line_no", *RAW_NAMES)
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,53 +191,50 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class RawSalesTable:
-    """The append-only raw sales table, with export files loaded into it.
+    """The append-only raw sales table: lines loaded elsewhere, and lines of export files.
 
-    :meth:`load_files` parses the lines of files not loaded yet, appends the
-    valid rows stamped with one load time and appends the rejected lines,
-    with their reason, to the quarantine table.  Only new rows are written.
-    Files are recognised by name, so a rerun over the same files adds nothing.
+    :meth:`load_files` parses the lines of files not loaded yet and appends
+    them in one commit: valid ones stamped with one load time, rejected ones
+    with their reason.  Files are recognised by name, also those without a
+    valid line, so a rerun or a restart after a stop adds nothing twice.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.raw = VersionedTable(spark, f"{root}/raw_sales")
-        self.quarantine = VersionedTable(spark, f"{root}/quarantine")
+        self.base = VersionedTable(spark, f"{root}/raw_sales")
+        self.files = VersionedTable(spark, f"{root}/export_lines")
+
+    def file_lines(self) -> DataFrame:
+        """Every data line loaded from export files, with its ``reason`` if it was rejected."""
+        return self.files.read(FILE_LINES_SCHEMA)
 
     def read(self) -> DataFrame:
-        return self.raw.read(RAW_TABLE_SCHEMA)
+        """All raw sales rows; ``file_name`` is NULL for those that no export file brought."""
+        loaded = self.file_lines().where(F.col("reason").isNull()).select(*RAW_TABLE_SCHEMA.names)
+        return self.base.read(RAW_TABLE_SCHEMA).select(*RAW_TABLE_SCHEMA.names).unionByName(loaded)
+
+    def quarantine(self) -> DataFrame:
+        """The rejected lines: file, line number, raw text and reason."""
+        return self.file_lines().where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
 
     def adopt(self, path: str) -> None:
         """Start the table from raw lines already loaded elsewhere, read in place."""
-        if not self.raw.exists():
-            self.raw.adopt(path, RAW_TABLE_SCHEMA)
+        if not self.base.exists():
+            self.base.adopt(path, RAW_TABLE_SCHEMA)
+
+    def load_files(self, lines: DataFrame, load_time: datetime | None = None) -> None:
+        """Append the lines of files not loaded before.
 
-    def load_files(self, lines: DataFrame, load_time: datetime | None = None) -> dict:
-        """Append the valid rows of unseen files and quarantine the others; returns the commit record."""
-        current = self.read()
-        seen = current.select("file_name").where(F.col("file_name").isNotNull()).distinct()
+        The load time is just after the latest stamp of the table, so rows that
+        arrive later by other ways are still newer than it.
+        """
+        seen = self.file_lines().select("file_name").distinct()
         fresh = lines.join(seen, "file_name", "left_anti")
-        classified = classify_export_lines(fresh)
         if load_time is None:
-            latest = current.agg(F.max(LOAD_TS)).first()[0]
-            load_time = latest + timedelta(days=1) if latest is not None else datetime.now()
-        stamp = F.lit(load_time).cast("timestamp_ntz")
-        loaded = classified.where(F.col("reason").isNull()).select(*RAW_NAMES, stamp.alias(LOAD_TS), "file_name")
-        bad = classified.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
-        self.quarantine.append(bad)
-        record = self.raw.append(loaded)
-        return dict(record, load_time=load_time.isoformat())
-
-
-def versioned_writer(spark: SparkSession, warehouse: str):
-    """A table writer committing each table as a new version under ``warehouse``."""
-
-    def write(name: str, df: DataFrame) -> DataFrame:
-        table = VersionedTable(spark, f"{warehouse}/{name}")
-        table.commit(df)
-        return table.read()
-
-    return write
+            latest = self.read().agg(F.max(LOAD_TS)).first()[0]
+            load_time = latest + timedelta(microseconds=1) if latest is not None else datetime.now()
+        stamp = F.lit(load_time).cast("timestamp_ntz").alias(LOAD_TS)
+        self.files.append(classify_export_lines(fresh).select("*", stamp).select(*FILE_LINES_SCHEMA.names))
 
 
 def _row_counts(tables: dict[str, DataFrame], names: list[str]) -> DataFrame:
@@ -225,9 +249,9 @@ def build_star_schema(spark: SparkSession, data_dir: str, warehouse: str | None
     """Build staging, five dimensions and the fact from all raw lines; (table_name, row_count)."""
     root = warehouse or new_work_dir(spark, "star")
     staged = stage_sales(read_sales_lines(spark, data_dir))
-    star = build_star_from_staged(
-        staged, read_vat_rates(spark, data_dir), versioned_writer(spark, root), write_staging=True
-    )
+    tables = TableSet(spark, root)
+    star = build_star_from_staged(staged, read_vat_rates(spark, data_dir), tables.write, write_staging=True)
+    tables.publish()
     return _row_counts(star.tables(), STAR_TABLES)
 
 
@@ -248,8 +272,9 @@ def daily_sales_refresh(spark: SparkSession, data_dir: str, warehouse: str | Non
     """The nightly job: load new export files, stage incrementally, rebuild the star, run the checks.
 
     Returns one row per table with its row count and the number of declared
-    rules on it that fail.  Each step commits before the next starts, so a
-    restart after a stop resumes with the same tables.
+    rules on it that fail.  Each load is one commit, and the star and the check
+    results are published together, so a restart after a stop gives the same
+    tables and readers never see ids of two builds.
     """
     root = warehouse or new_work_dir(spark, "nightly")
     raw = RawSalesTable(spark, root)
@@ -257,11 +282,11 @@ def daily_sales_refresh(spark: SparkSession, data_dir: str, warehouse: str | Non
     raw.load_files(read_export_lines(spark, data_dir))
     staging = StagingTable(spark, f"{root}/stg_sales")
     staging.load(raw.read().select(*LOADED_SCHEMA.names))
-    star = build_star_from_staged(staging.read(), read_vat_rates(spark, data_dir), versioned_writer(spark, root))
+    tables = TableSet(spark, f"{root}/star")
+    star = build_star_from_staged(staging.read(), read_vat_rates(spark, data_dir), tables.write)
     written = {**star.tables(), "raw_sales": raw.read()}
-    checks = run_quality_rules(read_quality_rules(spark, data_dir), written)
-    VersionedTable(spark, f"{root}/quality_results").commit(checks)
-    results = VersionedTable(spark, f"{root}/quality_results").read()
+    results = tables.write("quality_results", run_quality_rules(read_quality_rules(spark, data_dir), written))
+    tables.publish()
     failed = results.where(~F.col("passed")).groupBy("table_name").agg(
         F.count(F.lit(1)).alias("failed_checks")
     )

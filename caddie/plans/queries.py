@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caddie.operators import baskets, history, profile, quality, revenue
 from caddie.plans.inputs import sales_star, staged_lines
+from caddie.session import new_work_dir
 from caddie.sources.tables import read_quality_rules
+from caddie.sources.versioned import TableSet
 
 DEFAULT_ANCHOR = "Baguette tradition 250 g"
 DEFAULT_TOWN = "fauzé"
@@ -56,8 +58,12 @@ def natural_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run every declared rule, publish the results as a table and return it."""
     star = sales_star(spark, data_dir)
-    return quality.run_quality_rules(read_quality_rules(spark, data_dir), star.tables())
+    tables = TableSet(spark, new_work_dir(spark, "quality-checks"))
+    tables.write("quality_results", quality.run_quality_rules(read_quality_rules(spark, data_dir), star.tables()))
+    tables.publish()
+    return tables.read("quality_results")
 
 
 # ---------------------------------------------------------------- staged-line analyses

@@ -4,14 +4,13 @@ A full rebuild renumbers every dimension, so ids can change from one night to
 the next.  :class:`StarRefresh` instead keeps the dimensions append-only:
 descriptions not seen before get ids after the current maximum (numbered in
 the same column order as a full build), and existing rows keep theirs.  Fact
-lines carry their sales id internally; a new batch replaces the lines of
-every sales id it holds, as the staging upsert does, and adds its own.
-
-Each refresh commits new versions of the seven tables, so a stopped refresh
-leaves the previous star current.  Compared with a full rebuild of the same
-staging state, the facts are equal up to the numbering of ids, except where a
-lookup key gains a second dimension row after its lines were keyed; the
-natural-key conflict check reports such keys.
+lines carry their sales id internally.  A refresh replaces the lines of every
+sales id that its batch holds, and keys again the old lines whose store name,
+email or product gained a second description, so the facts equal those of a
+full rebuild up to the numbering of ids.
+
+All tables of a refresh are published together, so a stopped refresh leaves
+the previous star current and the next one takes up its rows.
 """
 
 from __future__ import annotations
@@ -23,13 +22,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from caddie.operators.staging import latest_rows_per_key, stage_sales
+from caddie.operators.staging import rows_after, stage_sales
 from caddie.operators.star import dim_date, fact_sales, keyed_sales
 from caddie.operators.surrogate import dense_ordered_ids
+from caddie.plans.loading import StagingTable
 from caddie.schema import CUSTOMER_COLUMNS, LOAD_TS, PRODUCT_COLUMNS, SALES_ID, STORE_COLUMNS
 from caddie.session import new_work_dir
 from caddie.sources.tables import read_sales_lines, read_vat_rates
-from caddie.sources.versioned import VersionedTable
+from caddie.sources.versioned import TableSet
 
 DIMENSIONS = {
     "dim_order": (["order_number"], "order_id"),
@@ -37,6 +37,13 @@ DIMENSIONS = {
     "dim_product": (PRODUCT_COLUMNS, "product_id"),
     "dim_customer": (CUSTOMER_COLUMNS, "customer_id"),
 }
+# What lines are matched on when they get the ids of a dimension.
+LOOKUPS = {
+    "dim_order": ["order_number"],
+    "dim_store": ["store_name"],
+    "dim_product": ["product_label", "product_brand"],
+    "dim_customer": ["customer_email"],
+}
 LINE_KEYS = (SALES_ID, LOAD_TS)
 
 
@@ -58,49 +65,51 @@ class StarRefresh:
     def __init__(self, spark: SparkSession, root: str, vat_rates: DataFrame):
         self.spark = spark
         self.vat_rates = vat_rates
-        self.tables = {
-            name: VersionedTable(spark, f"{root}/{name}")
-            for name in [*DIMENSIONS, "dim_date", "fact_lines"]
-        }
+        self.staging = StagingTable(spark, f"{root}/stg_sales")
+        self.tables = TableSet(spark, root)
 
     def refresh(self, batch: DataFrame) -> dict[str, DataFrame]:
-        """Apply staged rows (sales id first) as the next batch; returns the committed tables.
+        """Apply staged rows (sales id first) as the next batch; returns the published tables.
 
-        The four numbered dimensions are independent jobs and are extended
-        concurrently.
+        Rows that are not newer than what is staged were applied before and
+        are skipped.  The four numbered dimensions are extended concurrently.
         """
-        stamped = latest_rows_per_key(batch)
+        self.staging.merge(rows_after(batch, self.staging.high_water_mark()))
+        staged = self.staging.read()
+        fresh = rows_after(staged, self.tables.published().get("mark"))
 
-        def extended(name: str) -> DataFrame:
+        def extended(name: str) -> tuple[DataFrame, DataFrame]:
             columns, id_col = DIMENSIONS[name]
-            schema = T.StructType(
-                [T.StructField(id_col, T.LongType()), *[stamped.schema[c] for c in columns]]
-            )
-            current = self.tables[name].read(schema)
-            return self._commit(name, extend_dimension(current, stamped, columns, id_col))
+            schema = T.StructType([T.StructField(id_col, T.LongType()), *[staged.schema[c] for c in columns]])
+            current = self.tables.read(name, schema)
+            whole = self.tables.write(name, extend_dimension(current, fresh, columns, id_col))
+            return whole, whole.join(current.select(id_col), id_col, "left_anti").select(*LOOKUPS[name]).distinct()
 
         with ThreadPoolExecutor(max_workers=len(DIMENSIONS)) as pool:
-            written = dict(zip(DIMENSIONS, pool.map(extended, DIMENSIONS)))
-        new_dates = dim_date(stamped)
-        dates = self.tables["dim_date"].read(new_dates.schema).unionByName(new_dates).distinct()
-        written["dim_date"] = self._commit("dim_date", dates)
+            dimensions = dict(zip(DIMENSIONS, pool.map(extended, DIMENSIONS)))
+        written = {name: whole for name, (whole, _) in dimensions.items()}
+        new_dates = dim_date(fresh)
+        dates = self.tables.read("dim_date", new_dates.schema).unionByName(new_dates).distinct()
+        written["dim_date"] = self.tables.write("dim_date", dates)
+
+        # Lines to key again: new ones, and old ones whose lookup key has a new description.
+        named = staged.where(F.col(SALES_ID).isNotNull())
+        changed = [named.join(keys, LOOKUPS[name], "left_semi").select(SALES_ID) for name, (_, keys) in dimensions.items()]
+        ids = reduce(DataFrame.unionByName, changed, fresh.where(F.col(SALES_ID).isNotNull()).select(SALES_ID)).distinct()
+        again = named.join(ids, SALES_ID, "left_semi").unionByName(staged.where(F.col(SALES_ID).isNull()))
         keyed = keyed_sales(
-            stamped, written["dim_order"], written["dim_store"], written["dim_customer"], written["dim_product"],
+            again, written["dim_order"], written["dim_store"], written["dim_customer"], written["dim_product"],
             keep=LINE_KEYS,
         )
         lines = fact_sales(keyed, self.vat_rates, keep=LINE_KEYS)
-        replaced = stamped.select(SALES_ID).where(F.col(SALES_ID).isNotNull()).distinct()
-        kept = self.tables["fact_lines"].read(lines.schema).join(replaced, SALES_ID, "left_anti")
-        written["fact_lines"] = self._commit("fact_lines", kept.unionByName(lines))
+        old = self.tables.read("fact_lines", lines.schema).where(F.col(SALES_ID).isNotNull())
+        written["fact_lines"] = self.tables.write("fact_lines", old.join(ids, SALES_ID, "left_anti").unionByName(lines))
+        self.tables.publish(mark=self.staging.high_water_mark())
         return written
 
-    def _commit(self, name: str, df: DataFrame) -> DataFrame:
-        self.tables[name].commit(df)
-        return self.tables[name].read()
-
     def fact_sales(self) -> DataFrame:
         """The fact table without the internal line keys."""
-        return self.tables["fact_lines"].read().drop(*LINE_KEYS)
+        return self.tables.read("fact_lines").drop(*LINE_KEYS)
 
 
 def incremental_star_refresh(

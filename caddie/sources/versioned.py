@@ -10,7 +10,7 @@ Nothing is ever deleted or overwritten.
 Layout under the table root::
 
     data/v<version>-<token>/   Parquet files of one version
-    _log/<version>/            one JSON record: version, path and job metadata
+    _log/<version>-<token>/    one JSON record: version, path and job metadata
 
 An append-only table (:meth:`VersionedTable.append`) writes only the added
 rows and lists every folder it spans.  A partitioned table
@@ -49,12 +49,15 @@ class VersionedTable:
     def _log_dir(self) -> str:
         return f"{self.root}/_log"
 
-    def _records(self) -> list[dict[str, Any]]:
+    def _newest_record(self) -> dict[str, Any] | None:
+        """The record of the highest version; a record whose write was stopped has no file yet and does not count."""
         try:
             log = self.spark.read.option("recursiveFileLookup", "true").text(self._log_dir)
         except AnalysisException:
-            return []
-        return [json.loads(r.value) for r in log.collect()]
+            return None
+        version = F.get_json_object("value", "$.version").cast("long")
+        newest = log.agg(F.max_by("value", version)).first()[0]
+        return None if newest is None else json.loads(newest)
 
     def latest_commit(self) -> dict[str, Any] | None:
         """The commit record of the current version, or None for a table never written.
@@ -63,8 +66,7 @@ class VersionedTable:
         object update the remembered record (one writer per table).
         """
         if self._latest is None:
-            records = self._records()
-            self._latest = max(records, key=lambda r: r["version"]) if records else None
+            self._latest = self._newest_record()
         return self._latest
 
     def exists(self) -> bool:
@@ -164,7 +166,47 @@ class VersionedTable:
 
     def _append_record(self, record: dict[str, Any]) -> dict[str, Any]:
         self.spark.createDataFrame([(json.dumps(record, default=str),)], "value string").coalesce(1).write.text(
-            f"{self._log_dir}/{record['version']:08d}"
+            f"{self._log_dir}/{record['version']:08d}-{uuid.uuid4().hex[:12]}"
         )
         self._latest = record
         return record
+
+
+class TableSet:
+    """Tables that change together: readers see all of one publication or all of the one before.
+
+    :meth:`write` saves a table in a new folder without showing it;
+    :meth:`publish` makes everything written since then current with one
+    record.  Tables that were not written again keep their contents.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self._log = VersionedTable(spark, f"{self.root}/_published")
+        self._written: dict[str, str] = {}
+
+    def write(self, name: str, df: DataFrame) -> DataFrame:
+        path = f"{self.root}/{name}/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        self._written[name] = path
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def published(self) -> dict[str, Any]:
+        """The current record: ``tables`` by name, and what :meth:`publish` was given."""
+        return self._log.latest_commit() or {"version": -1, "tables": {}}
+
+    def publish(self, **metadata: Any) -> dict[str, Any]:
+        current = self.published()
+        tables = {**current["tables"], **self._written}
+        self._written = {}
+        return self._log._append_record({"version": current["version"] + 1, "tables": tables, **metadata})
+
+    def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
+        """A published table; an empty frame of ``schema`` before its first publication."""
+        path = self.published()["tables"].get(name)
+        if path is not None:
+            return self.spark.read.parquet(path)
+        if schema is None:
+            raise FileNotFoundError(f"{name} was never published under {self.root}")
+        return self.spark.createDataFrame([], schema)

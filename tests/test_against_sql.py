@@ -12,7 +12,7 @@ import pytest
 
 from caddie.plans import duckdb_sql as S
 from caddie.plans import queries as Q
-from conftest import duck_rows, normalized
+from sales_support import duck_rows, normalized
 
 CASES = {
     "stage_sales": S.STAGE_SALES,

@@ -111,7 +111,7 @@ def test_staging_rewrites_only_touched_months(spark, tmp_path):
     from datetime import date, datetime
 
     from caddie.operators.staging import stage_sales
-    from conftest import sales_rows
+    from sales_support import sales_rows
 
     def row(order, day, ts):
         return {"order_number": order, "order_date": day, "product_label": "X", "load_timestamp": ts}

@@ -1,7 +1,7 @@
-"""Support, confidence and lift on a forty-order basket built for the test.
+"""Support, confidence and lift on ten small orders, with figures worked out by hand.
 
-Each listed order buys one line of each label (one brand per label); the
-counts are chosen so that the rule figures are easy to derive by hand.
+Bread is in 6 of 10 orders, jam in 5, tea in 3 and salt in 1.  Bread and jam
+meet in orders 1 to 4, bread and tea in 1 and 6, jam and tea in 1.
 """
 
 from __future__ import annotations
@@ -13,40 +13,24 @@ import pytest
 
 from caddie.operators import baskets
 from caddie.operators.star import build_star
-from conftest import sales_rows, vat_table
+from sales_support import sales_rows, vat_table
 
-ORDERS = {
-    "Cake": [*range(8, 13), *range(22, 26), 32],
-    "Milk": [*range(1, 13), *range(17, 22)],
-    "Pépite": [*range(3, 13), *range(22, 26)],
-    "Salt": list(range(33, 41)),
-    "Yoghurt": [*range(4, 14), *range(17, 20), *range(26, 32)],
-    "cookie": list(range(1, 17)),
-}
+ORDERS = {"Bread": [1, 2, 3, 4, 5, 6], "Jam": [1, 2, 3, 4, 7], "Salt": [9], "Tea": [1, 6, 8], "Water": [10]}
 
 
 @pytest.fixture(scope="module")
 def star(spark):
-    rows = []
-    for label, orders in ORDERS.items():
-        for o in orders:
-            rows.append(
-                {
-                    "order_number": o,
-                    "order_date": date(2024, 1, 1),
-                    "delivery_date": date(2024, 1, 2),
-                    "product_label": label,
-                    "product_brand": "B",
-                    "vat_code": 1,
-                    "store_name": "S",
-                    "customer_email": "c@example.test",
-                    "quantity_ordered": 1,
-                    "quantity_delivered": 1,
-                    "unit_price_net": Decimal("1.00"),
-                    "amount_net": Decimal("1.00"),
-                    "load_timestamp": datetime(2024, 1, 3),
-                }
-            )
+    rows = [
+        {
+            "order_number": order, "order_date": date(2024, 1, 1), "delivery_date": date(2024, 1, 2),
+            "product_label": label, "product_brand": "B", "vat_code": 1, "store_name": "S",
+            "customer_email": "c@example.test", "quantity_ordered": 1, "quantity_delivered": 1,
+            "unit_price_net": Decimal("1.00"), "amount_net": Decimal("1.00"),
+            "load_timestamp": datetime(2024, 1, 3),
+        }
+        for label, orders in ORDERS.items()
+        for order in orders
+    ]
     return build_star(sales_rows(spark, rows), vat_table(spark))
 
 
@@ -56,51 +40,34 @@ def as_dict(df, key, value):
 
 def test_product_support(star):
     got = as_dict(baskets.product_support(star), "product_label", "support")
-    assert got == {
-        "Yoghurt": Decimal("47.50"),
-        "Milk": Decimal("42.50"),
-        "cookie": Decimal("40.00"),
-        "Pépite": Decimal("35.00"),
-        "Cake": Decimal("25.00"),
-        "Salt": Decimal("20.00"),
-    }
+    assert got == {"Bread": 60, "Jam": 50, "Tea": 30, "Salt": 10, "Water": 10}
 
 
 def test_anchor_queries(star):
-    co = as_dict(baskets.anchor_cooccurrence(star, "cookie"), "product_label", "cooccurrences")
-    assert co == {"Milk": 12, "Pépite": 10, "Yoghurt": 10, "Cake": 5}
-    sup = as_dict(baskets.anchor_support(star, "cookie"), "product_label", "support")
-    assert sup == {"Milk": Decimal("30.00"), "Pépite": Decimal("25.00"), "Yoghurt": Decimal("25.00")}
-    conf = as_dict(baskets.anchor_confidence(star, "cookie"), "product_label", "confidence")
-    assert conf == {"Milk": Decimal("75.00"), "Pépite": Decimal("62.50"), "Yoghurt": Decimal("62.50")}
-    lift = baskets.anchor_lift(star, "cookie").collect()
-    assert [(r.product_label, r.lift) for r in lift] == [
-        ("Pépite", Decimal("1.79")),
-        ("Milk", Decimal("1.76")),
-        ("Yoghurt", Decimal("1.32")),
-    ]
+    assert as_dict(baskets.anchor_cooccurrence(star, "Jam"), "product_label", "cooccurrences") == {"Bread": 4, "Tea": 1}
+    assert as_dict(baskets.anchor_support(star, "Jam"), "product_label", "support") == {"Bread": 40}
+    # 4 of the 5 orders with jam hold bread; 0.8 / 0.6 = 1.33.
+    assert as_dict(baskets.anchor_confidence(star, "Jam"), "product_label", "confidence") == {"Bread": 80}
+    assert as_dict(baskets.anchor_lift(star, "Jam"), "product_label", "lift") == {"Bread": Decimal("1.33")}
 
 
 def test_pair_queries(star):
-    support = baskets.pair_support(star).collect()
-    assert len(support) == 7
-    assert {(r.label_x, r.label_y) for r in support[:2]} == {("Milk", "Yoghurt"), ("Milk", "cookie")}
-    assert all(r.support == Decimal("30.00") for r in support[:2])
-    conf = baskets.pair_confidence(star).collect()
-    assert [(r.pair, r.cooccurrences, r.orders_x, r.confidence) for r in conf] == [
-        ("(Cake, Pépite)", 9, 10, Decimal("90.00"))
+    support = baskets.pair_support(star, 15).collect()
+    assert [(r.label_x, r.label_y, r.support) for r in support] == [("Bread", "Jam", 40), ("Bread", "Tea", 20)]
+    # X is the label of the lower id, so bread: 4 of its 6 orders hold jam, 2 hold tea.
+    conf = baskets.pair_confidence(star, 60).collect()
+    assert [(r.pair, r.cooccurrences, r.orders_x, r.confidence) for r in conf] == [("(Bread, Jam)", 4, 6, Decimal("66.67"))]
+    lift = baskets.pair_lift(star, min_confidence=30).collect()
+    # 66.67 / 50 = 1.33 and 33.33 / 30 = 1.11.
+    assert [(r.pair, r.support_y, r.lift) for r in lift] == [
+        ("(Bread, Jam)", 50, Decimal("1.33")),
+        ("(Bread, Tea)", 30, Decimal("1.11")),
     ]
-    lift = baskets.pair_lift(star).collect()
-    assert [(r.pair, r.support_y, r.lift) for r in lift] == [("(Cake, Pépite)", Decimal("35.00"), Decimal("2.57"))]
 
 
 def test_anchor_lift_all_labels_stacks_single_anchors(star):
-    stacked = {
-        (r.anchor, r.product_label, r.lift) for r in baskets.anchor_lift_all_labels(star).collect()
-    }
-    single = {
-        (a, r.product_label, r.lift) for a in ORDERS for r in baskets.anchor_lift(star, a).collect()
-    }
+    stacked = {(r.anchor, r.product_label, r.lift) for r in baskets.anchor_lift_all_labels(star).collect()}
+    single = {(a, r.product_label, r.lift) for a in ORDERS for r in baskets.anchor_lift(star, a).collect()}
     assert stacked == single and stacked
 
 

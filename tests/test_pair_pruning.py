@@ -21,7 +21,7 @@ from caddie.sources.tables import read_sales_lines, read_vat_rates
 
 @pytest.fixture(scope="module", params=["odd", "sf0.001"])
 def star(request, spark):
-    from conftest import data_root
+    from sales_support import data_root
 
     folder = f"{data_root()}/{request.param}"
     writer = parquet_writer(new_work_dir(spark, "pair-pruning-star"))

@@ -13,7 +13,7 @@ from caddie.operators import baskets, quality, revenue
 from caddie.operators.staging import latest_rows_per_key, new_rows, stage_sales, upsert
 from caddie.operators.star import build_star, dim_date, fact_sales, keyed_sales
 from caddie.operators.surrogate import dense_ordered_ids
-from conftest import sales_rows, vat_table
+from sales_support import sales_rows, vat_table
 
 D = date(2024, 1, 7)
 TS = datetime(2024, 1, 8, 4, 0)

@@ -8,7 +8,7 @@ from decimal import Decimal
 from caddie.operators.staging import latest_rows_per_key, stage_sales
 from caddie.operators.star import build_star_from_staged
 from caddie.plans.star_refresh import DIMENSIONS, StarRefresh
-from conftest import normalized, sales_rows, vat_table
+from sales_support import normalized, sales_rows, vat_table
 
 
 def line(order, label, store="S1", email="a@example.test", ts=datetime(2024, 1, 2), qty=1):

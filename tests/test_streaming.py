@@ -21,7 +21,7 @@ from caddie.streaming.jobs import (
     staging_upserter,
 )
 from caddie.sources.versioned import VersionedTable
-from conftest import normalized
+from sales_support import normalized
 
 
 def split_table(spark, path, folder, parts, seed):
