@@ -298,6 +298,11 @@ def pair_support(spark: SparkSession, data_dir: str, min_support: float = 20) ->
     return baskets.pair_support(sales_star(spark, data_dir), min_support)
 
 
+def pair_support_without_self_pairs(spark: SparkSession, data_dir: str, min_support: float = 20) -> DataFrame:
+    """Pair supports without the (X, X) pairs that two brands of one label make in an order."""
+    return baskets.pair_support(sales_star(spark, data_dir), min_support).where("label_x <> label_y")
+
+
 def pair_confidence(spark: SparkSession, data_dir: str, min_confidence: float = 80) -> DataFrame:
     return baskets.pair_confidence(sales_star(spark, data_dir), min_confidence)
 
