@@ -14,6 +14,9 @@ Rates use the same exact half-up rounding on hundredths as
 
 from __future__ import annotations
 
+from caddie.operators.conforming import SIZE_LIMITS
+from caddie.schema import RAW_NAMES, TEXT_LIMITS
+
 ANCHOR = "Baguette tradition 250 g"
 TOWN = "fauzé"
 
@@ -518,3 +521,67 @@ STREAM_REVENUE_BY_ORDER_DAY = """
 SELECT order_date, store_name, count(*) AS lines, CAST(sum(amount_net) AS DECIMAL(22,2)) AS net
 FROM purchase_lines GROUP BY order_date, store_name
 """
+
+
+def _size(name: str) -> str:
+    if name not in SIZE_LIMITS:
+        return "NULL::INT"
+    return f"length({name})" if name in TEXT_LIMITS else f"length(replace({name}::VARCHAR, '-', ''))"
+
+
+CONFORM_RAW_SALES = " UNION ALL ".join(
+    f"""
+SELECT '{name}' AS column_name, count({name}) AS filled_lines, max({_size(name)}) AS longest,
+       count(*) FILTER ({_size(name)} > {SIZE_LIMITS.get(name, 0)}) AS oversized_lines
+FROM purchase_lines"""
+    for name in RAW_NAMES
+)
+
+# All characters with the Unicode property White_Space.
+WHITE_SPACE = r"[\t-\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+"
+
+CLEAN_SALES_STAR = f"""
+WITH trimmed AS (
+    SELECT * REPLACE ({", ".join(f"nullif(regexp_replace({n}, '^{WHITE_SPACE}|{WHITE_SPACE}$', '', 'g'), '') AS {n}" for n in TEXT_LIMITS)})
+    FROM purchase_lines
+),
+cleaned AS (SELECT * REPLACE (upper(store_name) AS store_name, lower(customer_email) AS customer_email) FROM trimmed),
+aged AS (
+    SELECT *, rank() OVER (
+        PARTITION BY {", ".join(n for n in RAW_NAMES if n not in ("quantity_delivered", "amount_net"))}
+        ORDER BY load_timestamp DESC NULLS LAST) AS age
+    FROM cleaned
+),
+lines AS (SELECT DISTINCT {", ".join(RAW_NAMES)} FROM aged WHERE age = 1)
+SELECT order_number::VARCHAR || '_' || strftime(order_date, '%Y-%m-%d') || '_' || product_label AS sales_id,
+       order_number, order_date, delivery_date, store_name, customer_email, product_label, product_brand, vat_code,
+       quantity_ordered, quantity_delivered, amount_net,
+       round(amount_net * (1 + coalesce(rate, 0)), 2)::DECIMAL(14,2) AS amount_gross
+FROM lines LEFT JOIN vat_rates USING (vat_code)
+"""
+
+CUSTOMER_OFFERS = f"""
+WITH bought AS (SELECT * FROM purchase_lines WHERE order_number IS NOT NULL AND product_label IS NOT NULL),
+baskets AS (SELECT DISTINCT order_number, product_label AS label FROM bought),
+totals AS (SELECT label, count(*) AS n FROM baskets GROUP BY label),
+pairs AS (
+    SELECT a.label AS x, b.label AS y, count(*) AS n
+    FROM baskets a JOIN baskets b ON a.order_number = b.order_number AND a.label <> b.label
+    GROUP BY ALL HAVING count(*) >= 10
+),
+rules AS (
+    SELECT x, y, {_pct("pairs.n", "tx.n")} AS confidence
+    FROM pairs JOIN totals tx ON tx.label = x JOIN totals ty ON ty.label = y
+    WHERE pairs.n * (SELECT count(DISTINCT order_number) FROM baskets) > tx.n * ty.n
+),
+owned AS (SELECT DISTINCT lower(customer_email) AS email, product_label AS label FROM bought WHERE customer_email IS NOT NULL),
+best AS (
+    SELECT email, y, x, confidence
+    FROM owned JOIN rules ON label = x
+    WHERE NOT EXISTS (FROM owned o WHERE o.email = owned.email AND o.label = y)
+    QUALIFY row_number() OVER (PARTITION BY email, y ORDER BY confidence DESC, x) = 1
+)
+SELECT email, (row_number() OVER (PARTITION BY email ORDER BY confidence DESC, y))::INT AS offer_rank, y, x, confidence
+FROM best
+QUALIFY offer_rank <= 5
+"""

@@ -15,12 +15,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from caddie.operators.cleaning import DIMENSIONS, clean_text, described_keys, latest_states, line_facts
+from caddie.operators.conforming import column_sizes, with_oversized_columns
 from caddie.operators.quality import run_quality_rules
 from caddie.operators.staging import latest_rows_per_key, new_rows, rows_after, stage_sales, upsert
 from caddie.operators.star import build_star_from_staged
 from caddie.schema import LOAD_TS, LOADED_SCHEMA, RAW_NAMES, SALES_ID, STAGED_NAMES
 from caddie.session import new_work_dir
-from caddie.sources.export_files import classify_export_lines, rejected_lines
+from caddie.sources.export_files import classify_export_lines, read_export_files, rejected_lines
 from caddie.sources.tables import (
     SALES_LINES,
     read_export_lines,
@@ -222,8 +224,8 @@ class RawSalesTable:
         if not self.base.exists():
             self.base.adopt(path, RAW_TABLE_SCHEMA)
 
-    def load_files(self, lines: DataFrame, load_time: datetime | None = None) -> None:
-        """Append the lines of files not loaded before.
+    def load_files(self, lines: DataFrame, load_time: datetime | None = None) -> datetime:
+        """Append the lines of files not loaded before; returns the load time they are stamped with.
 
         The load time is just after the latest stamp of the table, so rows that
         arrive later by other ways are still newer than it.
@@ -235,6 +237,72 @@ class RawSalesTable:
             load_time = latest + timedelta(microseconds=1) if latest is not None else datetime.now()
         stamp = F.lit(load_time).cast("timestamp_ntz").alias(LOAD_TS)
         self.files.append(classify_export_lines(fresh).select("*", stamp).select(*FILE_LINES_SCHEMA.names))
+        return load_time
+
+
+def load_export_folder(spark: SparkSession, path: str, warehouse: str | None = None) -> DataFrame:
+    """Load a folder of exported CSV files into the raw sales table and report on every file.
+
+    Returns (file_name, loaded_lines, rejected_lines, amount_net, load_timestamp),
+    also for files with a header alone.  Files loaded before are skipped and
+    reported as they were loaded.
+    """
+    raw = RawSalesTable(spark, warehouse or new_work_dir(spark, "export-load"))
+    lines = read_export_files(spark, path)
+    load_time = raw.load_files(lines)
+    valid = F.col("reason").isNull()
+    loaded = raw.file_lines().groupBy("file_name").agg(
+        F.count_if(valid).alias("loaded_lines"),
+        F.count_if(~valid).alias("rejected_lines"),
+        F.sum(F.when(valid, F.col("amount_net"))).alias("amount_net"),
+        F.max(LOAD_TS).alias(LOAD_TS),
+    )
+    return lines.select("file_name").distinct().join(loaded, "file_name", "left").select(
+        "file_name",
+        F.coalesce("loaded_lines", F.lit(0)).cast("bigint").alias("loaded_lines"),
+        F.coalesce("rejected_lines", F.lit(0)).cast("bigint").alias("rejected_lines"),
+        "amount_net",
+        F.coalesce(LOAD_TS, F.lit(load_time).cast("timestamp_ntz")).alias(LOAD_TS),
+    )
+
+
+# ---------------------------------------------------------------- conformed and cleaned lines
+
+
+def conform_raw_sales(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Hold the raw lines to the declared column sizes and report per column.
+
+    Conforming lines become the typed raw table; a line with an oversized
+    value is set apart unchanged, with the names of the columns at fault.
+    """
+    lines = read_sales_lines(spark, data_dir)
+    checked = with_oversized_columns(lines)
+    fits = F.size("oversized") == 0
+    tables = TableSet(spark, warehouse or new_work_dir(spark, "conformed"))
+    tables.write("raw_sales", checked.where(fits).drop("oversized"))
+    tables.write("oversized_sales", checked.where(~fits))
+    tables.publish()
+    return column_sizes(lines)
+
+
+def clean_sales_star(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Clean the raw lines and publish a star in which each counts once, in its latest state; returns the facts.
+
+    Nothing is published if a dimension repeats a key, or if the facts differ
+    from the cleaned lines in number or net total.
+    """
+    tables = TableSet(spark, warehouse or new_work_dir(spark, "clean-star"))
+    lines = tables.write("clean_sales", latest_states(clean_text(read_sales_lines(spark, data_dir))))
+    facts = tables.write("fact_sales", line_facts(lines, read_vat_rates(spark, data_dir)))
+    for name, (key, columns) in DIMENSIONS.items():
+        dimension = tables.write(name, described_keys(lines, key, columns))
+        if not dimension.groupBy(*key).count().where("count > 1").isEmpty():
+            raise ValueError(f"{name} repeats a key")
+    totals = [df.agg(F.count(F.lit(1)), F.sum("amount_net")).first() for df in (lines, facts)]
+    if totals[0] != totals[1]:
+        raise ValueError(f"cleaned lines and facts differ: {totals[0]} and {totals[1]}")
+    tables.publish()
+    return facts
 
 
 def _row_counts(tables: dict[str, DataFrame], names: list[str]) -> DataFrame:

@@ -11,10 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caddie.operators import baskets, history, profile, quality, revenue
+from caddie.operators import baskets, history, offers, profile, quality, revenue
 from caddie.plans.inputs import sales_star, staged_lines
 from caddie.session import new_work_dir
-from caddie.sources.tables import read_quality_rules
+from caddie.sources.tables import read_quality_rules, read_sales_lines
 from caddie.sources.versioned import TableSet
 
 DEFAULT_ANCHOR = "Baguette tradition 250 g"
@@ -327,3 +327,7 @@ def pair_rules_both_directions(
     return baskets.pair_rules_both_directions(
         sales_star(spark, data_dir), min_item_support, min_confidence, min_lift
     )
+
+
+def customer_offers(spark: SparkSession, data_dir: str, k: int = 5, min_orders: int = 10) -> DataFrame:
+    return offers.customer_offers(read_sales_lines(spark, data_dir), k, min_orders)
