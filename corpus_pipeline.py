@@ -21,6 +21,8 @@ from caddie.session import new_work_dir
 
 # Below this confidence a text is taken to be in no language that was learned.
 MIN_LANGUAGE_SCORE = 0.5
+# From this confidence on, the text decides against a different given language.
+SURE_LANGUAGE_SCORE = 0.8
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -30,11 +32,12 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose language is recognised; a missing ``lang`` is filled in."""
+    """Documents whose language is recognised; a missing ``lang`` is filled in, a clearly wrong one replaced."""
     found, score = free_name(docs, "_found"), free_name(docs, "_score")
     scored = identify_languages(docs, learn_languages(docs), language=found, score=score)
     kept = scored.where((F.col(found) != UNKNOWN) & (F.col(score) >= MIN_LANGUAGE_SCORE))
-    return with_columns_replaced(kept, {"lang": F.coalesce("lang", found)}, docs)
+    lang = F.when(F.col(score) >= SURE_LANGUAGE_SCORE, F.col(found)).otherwise(F.coalesce("lang", found))
+    return with_columns_replaced(kept, {"lang": lang}, docs)
 
 
 def drop_site_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ from caddie.llm.sentencepiece_codec import decode_ids, encode_texts
 from caddie.llm.sharding import assign_shards, write_shards
 from caddie.llm.topk_search import quantised, top_k
 from caddie.llm.warc import archive_records, register_warc
+from corpus_pipeline import keep_known_languages
 
 ODD_TEXTS = [None, "", " ", "\n\n", "Ab", "é\t日本 語\x0b🤷", "word " * 3000, "x" * 5000, "a\\b ▁ <|endoftext|> "]
 WORDS = [a + b + c for a in "bdfglmnr" for b in "aeiou" for c in ("n", "st", "r", "")]
@@ -196,3 +197,15 @@ def test_languages_of_held_out_texts(spark):
     test = spark.createDataFrame([row(c) for c in common for _ in range(10)] + [(None, "und"), ("12 !", "und")], "text string, lang string")
     assert identify_languages(test, model).where("lang_pred <> lang OR score < 0 OR score > 1").count() == 0
     assert {r.lang_pred for r in identify_languages(test, learn_languages(train.limit(0))).collect()} == {"und"}
+
+
+def test_unlearned_languages_go_and_wrong_labels_change(spark):
+    # Made-up words of four known languages and of one that no row is labelled with.
+    rng = random.Random(4)
+    common = {"en": "the of and ing with wh th", "de": "der die sch ung ein ch", "fr": "les eau que ou été", "es": "los ción que ar ñ"}
+    text = lambda parts: " ".join(rng.choice(parts.split()) + rng.choice(["", "a", "e"]) for _ in range(80))
+    rows = [(text(common[c]), c, c) for c in common for _ in range(40)]
+    rows += [(text(common["de"]), "en", "de"), (text(common["es"]), None, "es"), (text("kyll mää joki vuo tää"), None, None)]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, lang string, truth string")
+    got = {r.doc_id: r.lang for r in keep_known_languages(spark, docs, "").collect()}
+    assert got == {i: truth for i, (_, _, truth) in enumerate(rows) if truth}
