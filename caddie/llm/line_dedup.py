@@ -19,25 +19,26 @@ def _line_keys(text: Column) -> Column:
 
 
 def boilerplate_lines(
-    docs: DataFrame, host: str, text: str, max_ratio: float = 0.1, min_pages: int = 20
+    docs: DataFrame, host: str, text: str, max_ratio: float = 0.1, min_repeats: int = 3
 ) -> DataFrame:
     """One row per site with the hashes of its boilerplate lines: ``host``, ``lines``.
 
     Pages of equal text count once, so a page copied a thousand times does not
-    turn its own sentences into boilerplate.  Sites with fewer than
-    ``min_pages`` different pages are left alone.  A site has at most (lines
-    per page / ``max_ratio``) such lines.
+    turn its own sentences into boilerplate.  Two pages may share a
+    line by chance, so on a site of any size it must stand on ``min_repeats``
+    different pages.  A site has at most (lines per page / ``max_ratio``) such
+    lines.
     """
     pages = docs.where(F.col(f"`{host}`").isNotNull() & F.col(f"`{text}`").isNotNull()).select(
         F.col(f"`{host}`").alias("host"), F.xxhash64(f"`{text}`").alias("page"), _line_keys(F.col(f"`{text}`")).alias("keys")
     )
-    totals = pages.groupBy("host").agg(F.count_distinct("page").alias("pages")).where(F.col("pages") >= min_pages)
+    totals = pages.groupBy("host").agg(F.count_distinct("page").alias("pages"))
     per_line = (
         pages.select("host", "page", F.explode(F.array_distinct("keys")).alias("line"))
         .where(F.col("line").isNotNull())
         .groupBy("host", "line")
         .agg(F.count_distinct("page").alias("with_line"))
-        .where(F.col("with_line") > max_ratio * min_pages)
+        .where(F.col("with_line") >= min_repeats)
     )
     frequent = per_line.join(totals, "host").where(F.col("with_line") > max_ratio * F.col("pages"))
     return frequent.groupBy("host").agg(F.collect_set("line").alias("lines"))
@@ -48,7 +49,7 @@ def drop_boilerplate(
     host: str = "source",
     text: str = "text",
     max_ratio: float = 0.1,
-    min_pages: int = 20,
+    min_repeats: int = 3,
     dropped: str = "n_dropped_lines",
 ) -> DataFrame:
     """``docs`` with boilerplate lines taken out of ``text``, and their number per row in ``dropped``.
@@ -60,7 +61,7 @@ def drop_boilerplate(
     """
     spark = docs.sparkSession
     path = new_work_dir(spark, "boilerplate")
-    boilerplate_lines(docs, host, text, max_ratio, min_pages).write.parquet(path)
+    boilerplate_lines(docs, host, text, max_ratio, min_repeats).write.parquet(path)
     site, lines = free_name(docs, "_site"), free_name(docs, "_boilerplate")
     known = spark.read.parquet(path).select(F.col("host").alias(site), F.col("lines").alias(lines))
     joined = docs.join(known, F.col(f"`{host}`") == F.col(site), "left")

@@ -170,12 +170,14 @@ def test_quality_counts_and_verdicts(spark):
 def test_boilerplate_is_relative_to_the_site(spark):
     rows = [(i, f"Menu\nown line {i}\n\n" + ("quote" if i == 1 else "text"), "big") for i in range(40)]
     rows = [(i, t.replace("text", f"text {i}"), s) for i, t, s in rows] + [(90 + i, f"Menu\n{i}", "small") for i in range(5)]
+    rows += [(95 + i, f"Shared\n{i}" if i < 2 else f"{i}", "pair") for i in range(4)]
     rows += [(100, None, "big"), (101, "Menu", None), (102, "Menu", "big"), (102, "Menu", "big")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     got = drop_boilerplate(docs).collect()
     assert len(got) == len(rows)
     text = {r.doc_id: (r.text, r.n_dropped_lines) for r in got}
-    assert text[1] == ("own line 1\n\nquote", 1) and text[90] == ("Menu\n0", 0)
+    assert text[1] == ("own line 1\n\nquote", 1) and text[90] == ("0", 1)
+    assert text[95] == ("Shared\n0", 0)
     assert (text[100], text[101], text[102]) == ((None, 0), ("Menu", 0), ("", 1))
 
 
