@@ -2,11 +2,13 @@
 
 A document is described by two histograms: its character classes (lower case,
 upper case, digits, blanks, punctuation, symbols, the rest) and how often each
-common word of a language occurs in it.  The references are the mean
-histograms of all documents of each language.  A document is kept when its
-Jensen-Shannon distance to the nearest reference is within the limits, and when
-it is long enough and not mostly repeated phrases.  Every measure is a
-Spark expression over one row: measuring neither shuffles nor leaves the JVM.
+common word of a language occurs in it.  Common words are counted in the
+documents themselves, and the references are the mean histograms of all
+documents of each language.  A document is kept when its Jensen-Shannon distance
+to the nearest reference is within the limits, and when it is long enough and
+not mostly repeated phrases.  Where its language has no reference, words are not
+judged.  Every measure is a Spark expression over one row: measuring neither
+shuffles nor leaves the JVM.
 """
 
 from __future__ import annotations
@@ -15,17 +17,11 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from caddie.llm.expressions import free_name, let, with_spaces, words_of
 from caddie.session import new_work_dir
 
-# Frequent function words by language code.
-COMMON_WORDS = {
-    "de": ("das", "den", "der", "die", "ein", "in", "ist", "und", "von", "zu"),
-    "en": ("a", "and", "for", "in", "is", "it", "of", "that", "the", "to"),
-    "es": ("de", "del", "el", "en", "la", "las", "los", "que", "un", "y"),
-    "fr": ("de", "des", "en", "est", "et", "la", "le", "les", "que", "un"),
-}
 # Characters counted as symbols, as the inside of a regular expression's character class.
 SYMBOLS = "#*$%&|<>"
 N_CLASSES = 7
@@ -52,8 +48,9 @@ class Limits:
 
 @dataclass(frozen=True)
 class References:
-    """Mean histograms by language: character classes and common words (the last bin is every other word)."""
+    """Common words by language, and mean histograms: character classes and common words (the last bin is every other word)."""
 
+    common: dict[str, list[str]] = field(default_factory=dict)
     chars: dict[str, list[float]] = field(default_factory=dict)
     words: dict[str, list[float]] = field(default_factory=dict)
 
@@ -121,30 +118,57 @@ def character_classes(text: Column, blanks: Column) -> Column:
     return let(F.regexp_replace(text, r"[a-zß-öø-ÿ\x20\x09-\x0D]+", ""), counts)
 
 
-def common_word_counts(words: Column, languages: list[str]) -> Column:
-    """For each language, the counts of its common words and of all other words."""
-    known = sorted({w for code in languages for w in COMMON_WORDS[code]})
+def learn_common_words(
+    docs: DataFrame, text: str = "text", language: str = "lang", size: int = 10, min_documents: int = 20, limits: Limits = Limits()
+) -> dict[str, list[str]]:
+    """The ``size`` most common words of every language, by their mean share of a document.
 
-    def per_language(w: Column, hits: Column, code: str) -> Column:
-        listed = F.transform(
-            F.array(*map(F.lit, COMMON_WORDS[code])), lambda c: F.size(hits) - F.size(F.array_remove(hits, c))
-        )
-        return let(
-            listed,
-            lambda counts: F.concat(
-                counts, F.array((F.size(w) - F.aggregate(counts, F.lit(0), lambda a, b: a + b)).cast("int"))
-            ),
-        )
+    Every document weighs the same, so one that repeats a word a million times
+    does not make it common, and a word has a letter.  Languages with fewer than ``min_documents``
+    documents that are long enough to be judged are left out: their common words
+    would be those of a few topics.
+    """
+    lang = F.col(f"`{language}`")
+    rows = docs.where(lang.isNotNull()).select(lang.alias("lang"), words_of(with_spaces(F.col(f"`{text}`"))).alias("words"))
+    rows = rows.where(F.size("words") >= limits.min_words)
+    # Whole numbers add up to the same sum in any order.
+    weighed = rows.select("lang", F.floor(F.lit(1e9) / F.size("words")).alias("weight"), F.explode("words").alias("word"))
+    documents = rows.groupBy("lang").count().where(F.col("count") >= min_documents)
+    known = [r["lang"] for r in documents.collect()]
+    order = Window.partitionBy("lang").orderBy(F.desc("weight"), "word")
+    top = (
+        weighed.where(F.col("lang").isin(known))
+        .groupBy("lang", "word")
+        .agg(F.sum("weight").alias("weight"))
+        .where(F.col("word").rlike(r"\p{L}"))
+        .withColumn("place", F.row_number().over(order))
+        .where(F.col("place") <= size)
+        .collect()
+    )
+    return {code: sorted(r["word"] for r in top if r["lang"] == code) for code in sorted(known)}
 
+
+def _vocabulary(common: dict[str, list[str]]) -> list[str]:
+    return sorted({w for words in common.values() for w in words})
+
+
+def common_word_counts(words: Column, known: list[str]) -> Column:
+    """How often each word of ``known`` occurs."""
+    if not known:
+        return F.array().cast("array<int>")
     return let(
-        words,
-        lambda w: let(
-            F.filter(w, lambda x: x.isin(known)),
-            lambda hits: F.struct(*(per_language(w, hits, code).alias(code) for code in languages)),
-        ),
+        F.filter(words, lambda x: x.isin(known)),
+        lambda hits: F.transform(F.array(*map(F.lit, known)), lambda c: F.size(hits) - F.size(F.array_remove(hits, c))),
     )
 
 
+def _word_histogram(measures: Column, common: dict[str, list[str]], code: str) -> Column:
+    """Counts of the common words of language ``code``, and of all other words."""
+    place = {w: i for i, w in enumerate(_vocabulary(common))}
+    counts = [F.get(measures["common"], F.lit(place[w])) for w in common[code]]
+    return F.array(*counts, (measures["n_words"] - sum(counts[1:], counts[0])).cast("int"))
+
+
 def _shares(counts: Column) -> Column:
     return let(
         counts,
@@ -162,7 +186,7 @@ def jensen_shannon(p: Column, q: Column) -> Column:
     return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), lambda a, b: a + b), F.lit(0.0)))
 
 
-def measure_text(docs: DataFrame, text: str = "text", into: str = "quality") -> DataFrame:
+def measure_text(docs: DataFrame, common: dict[str, list[str]], text: str = "text", into: str = "quality") -> DataFrame:
     """``docs`` with a struct column ``into``: word, symbol and repetition counts and both histograms of each row."""
     names = {stem: free_name(docs, f"_{stem}") for stem in ("spaced", "words", "blanks")}
     spaced, words, blanks = (F.col(name) for name in names.values())
@@ -181,26 +205,32 @@ def measure_text(docs: DataFrame, text: str = "text", into: str = "quality") ->
         let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
         repeated_window_words(words).alias("n_repeat_words"),
         classes.alias("classes"),
-        common_word_counts(words, sorted(COMMON_WORDS)).alias("common"),
+        common_word_counts(words, _vocabulary(common)).alias("common"),
     )
     return prepared.withColumn(into, measures).drop(*names.values())
 
 
 def learn_references(
-    measured: DataFrame, language: str = "lang", measures: str = "quality", limits: Limits = Limits()
+    measured: DataFrame,
+    common: dict[str, list[str]],
+    language: str = "lang",
+    measures: str = "quality",
+    limits: Limits = Limits(),
 ) -> References:
     """Mean histograms of all measured documents of each language that are long enough to be judged.
 
     Documents without a language, or in one that has no list of common words,
     take no part.  What reaches the driver is one number per language and bin.
     """
-    languages, m = sorted(COMMON_WORDS), F.col(measures)
+    languages, m = sorted(common), F.col(measures)
+    if not languages:
+        return References()
     rows = measured.where(F.col(f"`{language}`").isin(languages) & (m["n_words"] >= limits.min_words)).select(
         F.col(f"`{language}`").alias("lang"), m.alias("m")
     )
-    common = F.coalesce(*(F.when(F.col("lang") == code, F.col("m")["common"][code]) for code in languages))
+    counts = F.coalesce(*(F.when(F.col("lang") == code, _word_histogram(F.col("m"), common, code)) for code in languages))
     means = (
-        rows.select("lang", F.posexplode(F.concat(_shares(F.col("m")["classes"]), _shares(common))).alias("bin", "share"))
+        rows.select("lang", F.posexplode(F.concat(_shares(F.col("m")["classes"]), _shares(counts))).alias("bin", "share"))
         .groupBy("lang", "bin")
         .agg(F.avg("share").alias("share"))
         .collect()
@@ -209,26 +239,30 @@ def learn_references(
     for r in means:
         found.setdefault(r["lang"], {})[r["bin"]] = r["share"]
     whole = {code: [shares[i] for i in sorted(shares)] for code, shares in sorted(found.items())}
-    return References({c: v[:N_CLASSES] for c, v in whole.items()}, {c: v[N_CLASSES:] for c, v in whole.items()})
+    return References(common, {c: v[:N_CLASSES] for c, v in whole.items()}, {c: v[N_CLASSES:] for c, v in whole.items()})
 
 
-def judge(measured: DataFrame, references: References, measures: str = "quality", limits: Limits = Limits()) -> DataFrame:
+def judge(
+    measured: DataFrame, references: References, language: str = "lang", measures: str = "quality", limits: Limits = Limits()
+) -> DataFrame:
     """``measured`` with distances and the verdict ``kept`` in place of the histograms.
 
+    Common words count only where the document's language has a reference.
     Without references (no labelled text at all) the base rules decide alone.
     """
     m, languages = F.col(measures), sorted(references.words)
     literal = lambda values: F.array(*map(F.lit, values))
     nearest = lambda distances: F.array_min(F.array(*distances)) if languages else F.lit(0.0)
     chars = let(_shares(m["classes"]), lambda p: nearest(jensen_shannon(p, literal(references.chars[x])) for x in languages))
-    words = nearest(jensen_shannon(_shares(m["common"][x]), literal(references.words[x])) for x in languages)
+    words = nearest(jensen_shannon(_shares(_word_histogram(m, references.common, x)), literal(references.words[x])) for x in languages)
     failed = (m["n_words"] < limits.min_words) | (
         100 * m["n_repeat_words"] > limits.max_repeated_percent * m["n_words"]
     )
     char_limit = F.when(m["n_words"] + m["word_chars"] >= limits.min_chars, limits.max_char_distance).otherwise(1.0)
     word_limit = limits.max_word_distance + limits.word_spread / F.sqrt(F.greatest(m["n_words"], F.lit(1)))
+    has_reference = F.coalesce(F.col(f"`{language}`").isin(languages), F.lit(False))
     counts = [m[x].alias(x) for x in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
-    verdict = ~failed & (F.col("_chars") <= char_limit) & (F.col("_words") <= word_limit)
+    verdict = ~failed & (F.col("_chars") <= char_limit) & (~has_reference | (F.col("_words") <= word_limit))
     return (
         measured.withColumns({"_chars": chars, "_words": words})
         .withColumn(
@@ -250,13 +284,15 @@ def assess_quality(
 ) -> DataFrame:
     """``docs`` with counts, distances and verdict of each row in the struct column ``into``.
 
-    References are learned from the same rows.  Texts are read once: their
-    measures are written to the shared checkpoint folder, with the other
-    columns (the text only if ``keep_text``), and judged from there.  Repeated
-    rows get equal verdicts; a NULL or empty text fails the base rules.
+    Common words and references are learned from the same rows.  Texts are read
+    twice, for their common words and for their measures; the measures are
+    written to the shared checkpoint folder, with the other columns (the text
+    only if ``keep_text``), and judged from there.  Repeated rows get equal
+    verdicts; a NULL or empty text fails the base rules.
     """
-    measured = measure_text(docs, text, into)
+    common = learn_common_words(docs, text, language)
+    measured = measure_text(docs, common, text, into)
     path = new_work_dir(docs.sparkSession, "quality")
     (measured if keep_text else measured.drop(text)).write.parquet(path)
     measured = docs.sparkSession.read.parquet(path)
-    return judge(measured, learn_references(measured, language, into), into)
+    return judge(measured, learn_references(measured, common, language, into), language, into)

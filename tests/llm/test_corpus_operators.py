@@ -167,6 +167,18 @@ def test_quality_counts_and_verdicts(spark):
     assert got[0].base_failed and got[0].n_words == 0
 
 
+def test_good_text_of_any_language_is_kept(spark):
+    # Made-up prose: a language with its own common words, one with too few documents for a reference, and no language.
+    rng = random.Random(6)
+    prose = lambda common: " ".join(rng.choice([*common, *sentence(rng, 4).split()]) for _ in range(400))
+    rows = [(prose(["the", "of", "and", "in"]), "en") for _ in range(30)] + [(prose(["ja", "on", "ei", "se"]), "fi") for _ in range(30)]
+    rows += [(prose(["az", "és", "egy", "nem"]), "hu"), (prose(["ve", "bir", "bu", "da"]), None), (sentence(rng, 400), "en")]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, lang string")
+    got = {r.doc_id: r.quality.kept for r in assess_quality(docs).collect()}
+    assert [i for i, kept in got.items() if not kept] == [len(rows) - 1]
+    assert assess_quality(docs.withColumn("lang", F.lit(None).cast("string"))).where("NOT quality.kept").count() == 0
+
+
 def test_boilerplate_is_relative_to_the_site(spark):
     rows = [(i, f"Menu\nown line {i}\n\n" + ("quote" if i == 1 else "text"), "big") for i in range(40)]
     rows = [(i, t.replace("text", f"text {i}"), s) for i, t, s in rows] + [(90 + i, f"Menu\n{i}", "small") for i in range(5)]
