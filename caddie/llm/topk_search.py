@@ -65,7 +65,12 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 20) -> DataFrame:
     meet blocks of candidates, one pair of blocks at a time, and each pair
     gives at most ``k`` rows a query.  Scores are exact while they and their
     partial sums stay below 2**53.
+
+    Repeated rows count once.  Where an id has several vectors, a query and a
+    candidate score as their best pair of vectors, so each query id gets ``k``
+    different neighbours.
     """
+    queries, candidates = (df.dropDuplicates(["vec_id", "vector"]) for df in (queries, candidates))
     blocks = lambda df, size: max(1, -(-df.count() // size))
     n_queries, n_candidates = blocks(queries, QUERY_BLOCK), blocks(candidates, CANDIDATE_BLOCK)
     key = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
@@ -78,6 +83,7 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 20) -> DataFrame:
         if len(q) and len(c):
             c = c.sort_values("vec_id")
             ids = c["vec_id"].to_numpy()
+            spare = len(ids) - len(np.unique(ids))  # places that further vectors of the same ids may take
             columns = np.ascontiguousarray(np.stack(c["vector"].to_numpy()).T, np.float64)
             order = np.argsort(-np.square(columns).sum(axis=1), kind="stable")  # the heaviest dimensions first
             columns = columns[order]
@@ -87,8 +93,9 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 20) -> DataFrame:
                 v = np.asarray(vector, np.float64)[order]
                 v_rest = np.array([np.sqrt(np.square(v[s:]).sum()) for s in starts])
                 others = np.flatnonzero(ids != query_id)
-                at, score = best_of_block(v, v_rest, columns, rest, others, k)
-                best = np.lexsort((ids[at], -score))[:k]
+                at, score = best_of_block(v, v_rest, columns, rest, others, k + spare)
+                best = np.lexsort((ids[at], -score))
+                best = best[np.sort(np.unique(ids[at][best], return_index=True)[1])][:k]
                 found.append((query_id, ids[at][best], score[best]))
         return pd.DataFrame(
             {
@@ -101,5 +108,5 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 20) -> DataFrame:
     keys = ["n", "q", "c"]
     pairs = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(search, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    ranked = pairs.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")

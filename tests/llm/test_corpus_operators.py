@@ -123,6 +123,24 @@ def test_search_equals_brute_force(spark):
         assert sorted(got[q]) == [(n, i, -s) for n, (s, i) in enumerate(scores[:5], 1)]
 
 
+def test_search_with_repeated_ids_finds_k_different_neighbours(spark):
+    rng = random.Random(8)
+    rows = [(i, [rng.randrange(-50, 50) for _ in range(20)]) for i in range(60)]
+    rows += rows[:30] + [(i, [rng.randrange(-50, 50) for _ in range(20)]) for i in range(0, 60, 3)]
+    table = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    got = {}
+    for r in top_k(table.where("vec_id < 10"), table, 5).collect():
+        got.setdefault(r.query_id, []).append((r.rank, r.vec_id, r.score))
+    for q in range(10):
+        best = {}
+        for v in (v for i, v in rows if i == q):
+            for i, w in rows:
+                if i != q:
+                    best[i] = max(best.get(i, -(10**9)), sum(a * b for a, b in zip(v, w, strict=True)))
+        nearest = sorted(best.items(), key=lambda x: (-x[1], x[0]))[:5]
+        assert sorted(got[q]) == [(n, i, s) for n, (i, s) in enumerate(nearest, 1)]
+
+
 def test_chat_round_trip(spark):
     # Made-up turns that hold the template's own marks.
     texts = [r"\### user: </turn> ok", "<next>", "\\", "\\\\e", "", None, "plain", r"\h \p"]
