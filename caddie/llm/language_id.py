@@ -38,15 +38,16 @@ _BUCKETS = 2**14
 _UNSEEN = 0.05
 # A text is judged as if it had so many more, typical trigrams: a few odd words say little in a short one.
 _PRIOR_TRIGRAMS = 50
-# Letters of the basic plane as themselves, everything else as 0; letters beyond it share one code.
-_LETTERS = np.array([c if chr(c).isalpha() else 0 for c in range(0x10000)] + [1], np.uint32)
+# Letters of the basic plane as themselves, letters beyond it as one shared code, everything else as 0.
+_LETTERS = np.array([min(c, 0x10000) if chr(c).isalpha() else 0 for c in range(0x110000)], np.uint32)
 
 
 def trigram_counts(text: str) -> np.ndarray:
     """How often each bucket's trigrams occur; all zero for a text without a letter."""
     codes = np.frombuffer(text.lower().encode("utf-32-le", "replace"), np.uint32)
-    codes = np.concatenate((np.zeros(1, np.uint32), _LETTERS[np.minimum(codes, 0x10000)], np.zeros(2, np.uint32)))
-    codes = codes[(codes != 0) | (np.roll(codes, 1) != 0)]  # one gap between words
+    codes = np.concatenate((_LETTERS[codes], np.zeros(2, np.uint32)))
+    codes = codes[(codes != 0) | (np.roll(codes, 1) != 0)]  # one gap after each word
+    codes = np.concatenate((np.zeros(1, np.uint32), codes))  # and one before the first
     if len(codes) < 3:
         return np.zeros(_BUCKETS, np.int64)
     mixed = codes[:-2] * np.uint32(0x9E3779B1) ^ codes[1:-1] * np.uint32(0x85EBCA6B) ^ codes[2:] * np.uint32(0xC2B2AE35)

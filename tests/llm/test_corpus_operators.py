@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from caddie.llm.chat_format import conversation_digests, format_conversations, read_turns
 from caddie.llm.jaccard_join import similar_groups
-from caddie.llm.language_id import identify_languages, learn_languages
+from caddie.llm.language_id import identify_languages, learn_languages, trigram_counts
 from caddie.llm.line_dedup import drop_boilerplate
 from caddie.llm.packing import pack_documents
 from caddie.llm.quality_rules import assess_quality
@@ -231,6 +231,10 @@ def test_languages_of_held_out_texts(spark):
     assert {r.lang_pred for r in identify_languages(test, learn_languages(train.limit(0))).collect()} == {"und"}
 
 
+def test_only_letters_make_trigrams():
+    assert [int(trigram_counts(t).sum()) for t in ("", "12 !", "🤷🎉 🤷🎉🎉", "a", "7 a.", "𠀀", " ab  c")] == [0, 0, 0, 1, 1, 1, 4]
+
+
 def test_unlearned_languages_go_and_wrong_labels_change(spark):
     # Made-up words of four known languages and of one that no row is labelled with.
     rng = random.Random(4)
