@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from caddie.llm.jaccard_join import similar_groups
 from caddie.llm.language_id import identify_languages, learn_languages
 from caddie.llm.line_dedup import drop_boilerplate
+from caddie.llm.minhash_dedup import near_duplicates
 from caddie.llm.packing import pack_documents
 from caddie.llm.quality_rules import assess_quality
 from caddie.llm.sentencepiece_codec import roundtrip_digests
@@ -102,3 +103,8 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return packed.select(
         "doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of near copies among all documents, and which one of each group stays."""
+    return near_duplicates(_table(spark, data_dir, "documents"))
