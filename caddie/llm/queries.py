@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from caddie.llm.quality_rules import assess_quality
 from caddie.llm.sentencepiece_codec import roundtrip_digests
 from caddie.llm.sharding import assign_shards, write_shards
 from caddie.llm.topk_search import quantised, top_k
+from caddie.llm.vector_codes import encode_vectors, learn_codebooks
 from caddie.llm.warc import archive_records, register_warc
 from caddie.session import new_work_dir
 
@@ -108,3 +110,18 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of near copies among all documents, and which one of each group stays."""
     return near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding as a code of 16 bytes, with the error this makes for it and for its label."""
+    vectors = quantised(_table(spark, data_dir, "embeddings"), "vec_id", "embedding", scale=256, keep=("label",))
+    codebooks = learn_codebooks(vectors)
+    listed = ",".join(str(x) for entries in codebooks for x in entries.ravel().tolist())
+    path = new_work_dir(spark, "vector-codes")
+    encode_vectors(vectors, codebooks).write.parquet(f"{path}/codes")
+    codes = spark.read.parquet(f"{path}/codes")
+    codes.groupBy("label").agg(F.sum("error").alias("label_error")).write.parquet(f"{path}/labels")
+    labels = spark.read.parquet(f"{path}/labels").withColumnRenamed("label", "of")
+    return codes.join(labels, F.col("label").eqNullSafe(F.col("of")), "left").select(
+        "vec_id", "code", "error", "label_error", F.lit(hashlib.sha256(listed.encode()).hexdigest()).alias("codebooks_sha256")
+    )

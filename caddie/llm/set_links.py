@@ -29,6 +29,9 @@ from caddie.session import new_work_dir
 
 # Most nodes, and most shingles, that one tile holds.
 _TILE_NODES, _TILE_SHINGLES = 1024, 2_000_000
+# Up to so many ids (about 100 MB) are sent to all tasks to pick out their texts before
+# the shuffle; if there are more, the join shuffles all texts once.
+_FEW_IDS = 2**22
 # Longs in one bitmap.
 WORDS = 16
 
@@ -107,7 +110,11 @@ def _links(texts: DataFrame, pairs: DataFrame, nodes: DataFrame, width: int, per
     members = pairs.join(tiles, "pivot").select("pivot", F.pmod(F.xxhash64("node"), "tiles").cast("int").alias("tile"), "node")
     pivots = tiles.select("pivot", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"), F.col("pivot").alias("node"))
     members.union(pivots).join(nodes.select("node", "id"), "node").write.parquet(path)
-    bodies = texts.join(texts.sparkSession.read.parquet(path), "id").select("pivot", "tile", "node", "text")
+    places = texts.sparkSession.read.parquet(path)
+    ids = places.select("id").distinct()
+    if ids.count() <= _FEW_IDS:
+        texts = texts.join(F.broadcast(ids), "id", "left_semi")
+    bodies = texts.join(places, "id").select("pivot", "tile", "node", "text")
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def tiles() -> Iterator[list[tuple[int, np.ndarray]]]:
@@ -152,8 +159,9 @@ def linked_groups(texts: DataFrame, signed: DataFrame, met: DataFrame, width: in
     )
     tokens = kept(_distinct_meetings(met), "tokens")
     together = kept(met.join(tokens, "token").select("token", "node").distinct(), "together")
+    # Written first, so that the join is a stage of its own, in which a frequent token is split.
     ends = together.groupBy("token").agg(F.min("node").alias("pivot"), F.max("node").alias("last"))
-    met = kept(together.join(ends.where("pivot <> last").drop("last"), "token"), "meetings")
+    met = kept(together.join(kept(ends.where("pivot <> last").drop("last"), "pivots"), "token"), "meetings")
 
     def sided(df: DataFrame, key: str, side: str) -> DataFrame:
         named = nodes.select(F.col("node").alias(key), F.col("size").alias(f"{side}size"), F.col("bits").alias(f"{side}bits"))
@@ -174,7 +182,7 @@ def linked_groups(texts: DataFrame, signed: DataFrame, met: DataFrame, width: in
     )
     sums = own.groupBy("token", "component").agg(F.count("*").alias("n"))
     mixed = sums.groupBy("token").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts"))
-    apart = kept(own.join(mixed.where("parts > 1"), "token").drop("parts"), "apart")
+    apart = kept(own.join(kept(mixed.where("parts > 1").drop("parts"), "mixed"), "token"), "apart")
     left = sided(apart.where("component <> main").withColumnRenamed("node", "a"), "a", "a_").withColumnRenamed("component", "a_component")
     right = sided(apart.withColumnRenamed("node", "b"), "b", "b_").withColumnRenamed("component", "b_component").withColumnRenamed("main", "b_main")
     able = left.join(

@@ -19,8 +19,8 @@ QUERY_BLOCK, CANDIDATE_BLOCK = 1024, 16_384
 _DIMENSIONS = 16
 
 
-def quantised(vectors: DataFrame, id: str, embedding: str, scale: int = 64) -> DataFrame:
-    """``vec_id`` and ``vector``: every component x as floor(``scale`` * x).
+def quantised(vectors: DataFrame, id: str, embedding: str, scale: int = 64, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``vec_id``, ``vector`` (every component x as floor(``scale`` * x)) and the columns ``keep``.
 
     Rows without an id, and vectors that are NULL, empty or hold a NULL or
     non-finite component, are left out.
@@ -30,6 +30,7 @@ def quantised(vectors: DataFrame, id: str, embedding: str, scale: int = 64) -> D
     return vectors.where(F.col(f"`{id}`").isNotNull() & (F.size(x) > 0) & finite).select(
         F.col(f"`{id}`").cast("long").alias("vec_id"),
         F.transform(x, lambda v: F.floor(v.cast("double") * scale)).alias("vector"),
+        *keep,
     )
 
 

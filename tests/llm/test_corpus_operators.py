@@ -21,54 +21,15 @@ from caddie.llm.sharding import assign_shards, write_shards
 from caddie.llm.topk_search import quantised, top_k
 from caddie.llm.warc import archive_records, register_warc
 from corpus_pipeline import keep_known_languages
-
-ODD_TEXTS = [None, "", " ", "\n\n", "Ab", "é\t日本 語\x0b🤷", "word " * 3000, "x" * 5000, "a\\b ▁ <|endoftext|> "]
-WORDS = [a + b + c for a in "bdfglmnr" for b in "aeiou" for c in ("n", "st", "r", "")]
-
-
-def tokenizer(name: str) -> str:
-    if "TOKENIZER_DIR" not in os.environ:
-        pytest.skip("TOKENIZER_DIR is not set")
-    return os.path.join(os.environ["TOKENIZER_DIR"], name)
-
-
-def documents(spark, texts):
-    """Documents with a repeated row and a column whose name an operator might use itself."""
-    rows = [(i, t, "site", i) for i, t in enumerate(texts)]
-    return spark.createDataFrame([*rows, rows[-1]], "doc_id long, text string, source string, _words long")
-
-
-def sentence(rng: random.Random, n: int) -> str:
-    return " ".join(rng.choice(WORDS) for _ in range(n))
-
+from corpus_support import ODD_TEXTS, documents, edited_copies, sentence, tokenizer, word_groups
 
 def test_similar_groups_equal_brute_force(spark):
-    rng = random.Random(3)
-    texts = list(ODD_TEXTS)
-    for size in (4, 30, 120):
-        base = sentence(rng, size).split()
-        for edits in (0, 0, 1, 2, 3, 4, 5, 6):
-            copy = list(base)
-            for _ in range(edits):
-                copy[rng.randrange(size)] = rng.choice(WORDS)
-            texts.append(" ".join(copy))
+    texts = [*ODD_TEXTS, *edited_copies(random.Random(3), (4, 30, 120))]
     docs = documents(spark, texts)
-    sets = {}
-    for i, t in enumerate(texts):
-        lower = "".join(c.lower() if "A" <= c <= "Z" else c for c in t or "")
-        for c in "\t\n\x0b\x0c\r":
-            lower = lower.replace(c, " ")
-        w = [x for x in lower.split(" ") if x]
-        sets[i] = {tuple(w[k : k + 5]) for k in range(max(1, len(w) - 4))} if w else set()
-    group = {i: i for i in sets}
-    for i in sets:
-        for j in range(i):
-            if sets[i] and 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j]) and group[i] != group[j]:
-                low, high = sorted((group[i], group[j]))
-                group = {k: low if g == high else g for k, g in group.items()}
+    want = {(i, *found) for i, found in word_groups(texts, 5, 75).items()}
     got = similar_groups(docs).collect()
     assert len(got) == len(texts) + 1
-    assert {(r.doc_id, r.n_shingles, r.component_id) for r in got} == {(i, len(sets[i]), group[i]) for i in sets}
+    assert {(r.doc_id, r.n_shingles, r.component_id) for r in got} == want
     assert similar_groups(docs.limit(0)).count() == 0
 
 
