@@ -6,7 +6,7 @@ line, whatever is NULL and however often a customer moved.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caddie.functions import sales_id
@@ -25,9 +25,14 @@ DIMENSIONS: dict[str, tuple[list[str], list[str]]] = {
 }
 
 
+def trimmed(name: str) -> Column:
+    """Text without outer white space, NULL if nothing is left."""
+    return F.nullif(F.regexp_replace(name, r"(?U)^\s+|\s+\z", ""), F.lit(""))
+
+
 def clean_text(lines: DataFrame) -> DataFrame:
     """Text without outer white space, NULL if nothing is left; store names in upper, emails in lower case."""
-    clean = {n: F.nullif(F.regexp_replace(n, r"(?U)^\s+|\s+\z", ""), F.lit("")) for n in TEXT_LIMITS}
+    clean = {n: trimmed(n) for n in TEXT_LIMITS}
     clean["store_name"] = F.upper(clean["store_name"])
     clean["customer_email"] = F.lower(clean["customer_email"])
     return lines.withColumns(clean)

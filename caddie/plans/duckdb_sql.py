@@ -585,3 +585,81 @@ SELECT email, (row_number() OVER (PARTITION BY email ORDER BY confidence DESC, y
 FROM best
 QUALIFY offer_rank <= 5
 """
+
+
+# Staging with and without the loads of the first quarter of 2025, and what differs, repeats kept.
+WITHDRAW_LOADS = (
+    "WITH" + STAGED_SALES + """
+, stamped AS (SELECT * FROM stg WHERE load_timestamp IS NOT NULL),
+good AS (
+    SELECT * FROM stamped
+    WHERE NOT (load_timestamp >= TIMESTAMP '2025-01-01' AND load_timestamp < TIMESTAMP '2025-04-01')
+),
+before AS (
+    SELECT * FROM stamped s WHERE sales_id IS NULL
+       OR load_timestamp = (SELECT max(load_timestamp) FROM stamped o WHERE o.sales_id = s.sales_id)
+),
+after AS (
+    SELECT * FROM good s WHERE sales_id IS NULL
+       OR load_timestamp = (SELECT max(load_timestamp) FROM good o WHERE o.sales_id = s.sales_id)
+)
+SELECT 'withdrawn' AS change, * FROM (SELECT * FROM before EXCEPT ALL SELECT * FROM after)
+UNION ALL
+SELECT 'restored', * FROM (SELECT * FROM after EXCEPT ALL SELECT * FROM before)
+"""
+)
+
+# Every staged row counts from its own load until the next one that brings its sales id.
+REFRESH_MONTHLY_REVENUE = (
+    "WITH" + STAGED_SALES + """
+, staged AS (
+    SELECT s.load_timestamp AS since, year(delivery_date) AS year, month(delivery_date) AS month,
+           CASE WHEN rate IS NULL THEN amount_net ELSE CAST(round(amount_net * (1 + rate), 2) AS DECIMAL(14,2)) END AS amount,
+           (SELECT min(o.load_timestamp) FROM stg o WHERE o.sales_id = s.sales_id AND o.load_timestamp > s.load_timestamp) AS until
+    FROM stg s LEFT JOIN vat_rates v USING (vat_code) WHERE s.load_timestamp IS NOT NULL
+),
+touched AS (
+    SELECT since AS load_timestamp, year, month FROM staged
+    UNION SELECT until, year, month FROM staged WHERE until IS NOT NULL
+)
+SELECT t.load_timestamp, t.year, t.month,
+       CAST(sum(amount) FILTER (WHERE since < t.load_timestamp AND (until IS NULL OR until >= t.load_timestamp)) AS DECIMAL(24,2)),
+       CAST(sum(amount) FILTER (WHERE since <= t.load_timestamp AND (until IS NULL OR until > t.load_timestamp)) AS DECIMAL(24,2))
+FROM touched t JOIN staged s ON s.year IS NOT DISTINCT FROM t.year AND s.month IS NOT DISTINCT FROM t.month
+GROUP BY ALL
+"""
+)
+
+
+# White space as Unicode defines it.
+_WHITE = " || ".join(f"chr({c})" for c in [*range(9, 14), 32, 133, 160, 5760, *range(8192, 8203), 8232, 8233, 8239, 8287, 12288])
+
+
+def _tracked(dimension: str, key: str, brand: str, attribute: str) -> str:
+    text = lambda c: f"nullif(upper(trim(CAST({c} AS VARCHAR), {_WHITE})), '')"
+    return f"""SELECT '{dimension}' AS dimension, {text(key)} AS key_value, {text(brand) if brand else "NULL"} AS key_brand,
+    '{attribute}' AS attribute, {text(attribute)} AS value, order_date, load_timestamp FROM purchase_lines"""
+
+
+_DETAILS = [
+    *(("customer", "customer_email", "", f"customer_{a}") for a in (
+        "last_name", "first_name", "status", "birth_date", "address", "postcode", "town", "country", "phone")),
+    *(("store", "store_name", "", f"store_{a}") for a in ("address", "postcode", "town")),
+    *(("product", "product_label", "product_brand", a) for a in ("vat_code", "department")),
+]
+
+TRACK_DIMENSION_HISTORY = f"""
+WITH details AS ({" UNION ALL ".join(_tracked(*d) for d in _DETAILS)}),
+daily AS (
+    SELECT * FROM details WHERE order_date IS NOT NULL AND key_value IS NOT NULL AND value IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY dimension, key_value, key_brand, attribute, order_date
+                               ORDER BY load_timestamp DESC NULLS LAST, value DESC) = 1
+),
+starts AS (
+    SELECT * FROM daily
+    QUALIFY value IS DISTINCT FROM lag(value) OVER (PARTITION BY dimension, key_value, key_brand, attribute ORDER BY order_date)
+)
+SELECT dimension, key_value, key_brand, attribute, value, order_date AS valid_from,
+       lead(order_date) OVER (PARTITION BY dimension, key_value, key_brand, attribute ORDER BY order_date) - 1 AS valid_to
+FROM starts
+"""

@@ -22,7 +22,7 @@ from caddie.operators.staging import latest_rows_per_key, new_rows, rows_after,
 from caddie.operators.star import build_star_from_staged
 from caddie.schema import LOAD_TS, LOADED_SCHEMA, RAW_NAMES, SALES_ID, STAGED_NAMES
 from caddie.session import new_work_dir
-from caddie.sources.export_files import classify_export_lines, read_export_files, rejected_lines
+from caddie.sources.export_files import classify_export_lines, read_export_files, read_export_records, rejected_lines
 from caddie.sources.tables import (
     SALES_LINES,
     read_export_lines,
@@ -81,8 +81,24 @@ class StagingTable:
         return self.table.read(_staged_schema(self.spark), partitions)
 
     def high_water_mark(self):
-        commit = self.table.latest_commit()
-        return None if commit is None else commit.get("high_water_mark")
+        return self._recorded("high_water_mark")
+
+    def _recorded(self, name: str):
+        return (self.table.latest_commit() or {}).get(name)
+
+    def folders(self) -> dict[str, str]:
+        """The folder of every month's present rows; a change to a month gives it a new one."""
+        return dict(self._recorded("partitions") or {})
+
+    def read_folders(self, folders: list[str]) -> DataFrame:
+        """The rows of some months as they are, or were, in these folders."""
+        schema = _staged_schema(self.spark)
+        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
+
+    def _commit(self, rows: DataFrame, mark: str | None, **metadata) -> dict:
+        """Commit months, keeping the later high-water mark and the record of withdrawn periods."""
+        metadata = {"withdrawn": self._recorded("withdrawn") or [], **metadata}
+        return self.table.commit_partitions(rows, staging_partition(), high_water_mark=self._later_mark(mark), **metadata)
 
     def _touched(self, rows: DataFrame) -> tuple[list[str | None], str | None, str]:
         """The order months ``rows`` fall in, their greatest stamp and a checksum (one small aggregate)."""
@@ -104,9 +120,7 @@ class StagingTable:
     def replace(self, staged: DataFrame) -> dict:
         """Start the table from already staged rows."""
         _, mark, _ = self._touched(staged)
-        return self.table.commit_partitions(
-            staged.select(*STAGED_NAMES), staging_partition(), high_water_mark=self._later_mark(mark)
-        )
+        return self._commit(staged.select(*STAGED_NAMES), mark)
 
     def merge(self, staged: DataFrame, **metadata) -> dict:
         """Merge stamped staged rows: for every sales id the rows of its newest stamp remain."""
@@ -115,9 +129,7 @@ class StagingTable:
         if mark is None:
             return self.table.latest_commit() or {}
         merged = latest_rows_per_key(self.read(months).unionByName(rows))
-        return self.table.commit_partitions(
-            merged, staging_partition(), high_water_mark=self._later_mark(mark), **metadata
-        )
+        return self._commit(merged, mark, **metadata)
 
     def load(self, raw: DataFrame) -> dict:
         """Stage the raw rows newer than the high-water mark; returns the commit record."""
@@ -136,9 +148,41 @@ class StagingTable:
         if latest is not None and latest.get("batch") == checksum:
             return latest
         merged = upsert(self.read(months), rows, SALES_ID)
-        return self.table.commit_partitions(
-            merged, staging_partition(), high_water_mark=self._later_mark(mark), batch=checksum
+        return self._commit(merged, mark, batch=checksum)
+
+    def withdraw(self, raw: DataFrame, since: str, until: str) -> DataFrame:
+        """Take the loads stamped from ``since`` until before ``until`` out again; returns what that changes.
+
+        ``raw`` holds all raw lines ever loaded.  A staged row of such a load
+        goes (``change`` is 'withdrawn').  If the load had replaced older rows
+        of its sales id, those come back ('restored') in their latest state
+        among the loads that stay.  What later loads brought stays.  The
+        high-water mark stays as well, so no later load brings the rows back,
+        and withdrawing a period again finds nothing.
+        """
+        stamp = F.col(LOAD_TS)
+        time = lambda value: F.lit(value).cast("timestamp_ntz")
+        within = lambda period: (stamp >= time(period[0])) & (stamp < time(period[1]))
+        gone = self.read().where(within((since, until)))
+        months, newest, _ = self._touched(gone)
+        earlier = self._recorded("withdrawn") or []
+        # Older loads that are still in force.  A month of another order date holds no rows of these ids.
+        old = raw.where((stamp < time(since)) & (stamp <= time(self.high_water_mark())))
+        for period in earlier:
+            old = old.where(~within(period))
+        ids = gone.select(SALES_ID).distinct()
+        back = latest_rows_per_key(stage_sales(old).join(ids, SALES_ID, "left_semi")).select(*STAGED_NAMES)
+        path = new_work_dir(self.spark, "withdrawn")
+        changes = gone.select(F.lit("withdrawn").alias("change"), *STAGED_NAMES).unionByName(
+            back.select(F.lit("restored").alias("change"), *STAGED_NAMES)
         )
+        changes.write.parquet(path)
+        changes = self.spark.read.schema(changes.schema).parquet(path)
+        if newest is not None:
+            left = self.read(months).where(~within((since, until)))
+            restored = changes.where("change = 'restored'").select(*STAGED_NAMES)
+            self._commit(left.unionByName(restored), None, replaced=months, withdrawn=[*earlier, [since, until]])
+        return changes
 
 
 def stage_sales_incremental(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -240,6 +284,17 @@ class RawSalesTable:
         return load_time
 
 
+def load_multiline_exports(spark: SparkSession, path: str, warehouse: str | None = None) -> DataFrame:
+    """Load a folder of CSV files whose quoted fields may hold line breaks; returns the typed rows loaded from it.
+
+    As with :func:`load_export_folder`, valid records are stamped and appended,
+    the others quarantined whole, and files loaded before are skipped.
+    """
+    raw = RawSalesTable(spark, warehouse or new_work_dir(spark, "multiline-load"))
+    raw.load_files(read_export_records(spark, path))
+    return raw.file_lines().where(F.col("reason").isNull()).select(*RAW_NAMES)
+
+
 def load_export_folder(spark: SparkSession, path: str, warehouse: str | None = None) -> DataFrame:
     """Load a folder of exported CSV files into the raw sales table and report on every file.
 

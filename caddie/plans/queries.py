@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caddie.operators import baskets, history, offers, profile, quality, revenue
+from caddie.operators import baskets, forecast, history, label_sets, offers, profile, quality, revenue
+from caddie.operators.cleaning import clean_text, latest_states, line_facts
 from caddie.plans.inputs import sales_star, staged_lines
 from caddie.session import new_work_dir
-from caddie.sources.tables import read_quality_rules, read_sales_lines
+from caddie.sources.tables import read_quality_rules, read_sales_lines, read_vat_rates
 from caddie.sources.versioned import TableSet
 
 DEFAULT_ANCHOR = "Baguette tradition 250 g"
@@ -331,3 +332,20 @@ def pair_rules_both_directions(
 
 def customer_offers(spark: SparkSession, data_dir: str, k: int = 5, min_orders: int = 10) -> DataFrame:
     return offers.customer_offers(read_sales_lines(spark, data_dir), k, min_orders)
+
+
+def basket_offers(
+    spark: SparkSession,
+    data_dir: str,
+    min_orders: int = 10,
+    min_support: float = 1,
+    min_confidence: float = 50,
+    min_lift: float = 1,
+) -> DataFrame:
+    return label_sets.basket_offers(read_sales_lines(spark, data_dir), min_orders, min_support, min_confidence, min_lift)
+
+
+def forecast_store_demand(spark: SparkSession, data_dir: str, start: str = "2026-12-01") -> DataFrame:
+    """Demand per store and label in the four weeks from ``start``, from lines that each count once."""
+    lines = latest_states(clean_text(read_sales_lines(spark, data_dir)))
+    return forecast.store_demand(line_facts(lines, read_vat_rates(spark, data_dir)), start)

@@ -1,16 +1,21 @@
-"""Refreshing the star from new staged batches only, with stable surrogate ids.
-
-A full rebuild renumbers every dimension, so ids can change from one night to
-the next.  :class:`StarRefresh` instead keeps the dimensions append-only:
-descriptions not seen before get ids after the current maximum (numbered in
-the same column order as a full build), and existing rows keep theirs.  Fact
-lines carry their sales id internally.  A refresh replaces the lines of every
-sales id that its batch holds, and keys again the old lines whose store name,
-email or product gained a second description, so the facts equal those of a
-full rebuild up to the numbering of ids.
-
-All tables of a refresh are published together, so a stopped refresh leaves
-the previous star current and the next one takes up its rows.
+"""Keeping the star in line with staging, month by month, with stable surrogate ids.
+
+A full rebuild renumbers every dimension and writes every fact again.
+:class:`StarRefresh` instead looks at which months of the staging table have
+changed since the star was last published, whatever changed them: new loads,
+lines re-sent with other details, or loads taken out again.
+
+* Every dimension row knows how many staged lines have its description.  The
+  changed months are counted as they were and as they are.  A description that
+  no line has any more leaves the dimension, and gets its old id back if it
+  returns; a new one gets the next free id.
+* Fact lines are written again for the changed months, and for months with
+  lines whose store name, email or product gained or lost a description.
+
+The facts therefore equal those of a full rebuild up to the numbering of ids.
+All tables are published together with the staging months they describe, so a
+stopped refresh leaves the previous star current and the next one takes up all
+that was missed.
 """
 
 from __future__ import annotations
@@ -25,11 +30,11 @@ from pyspark.sql import types as T
 from caddie.operators.staging import rows_after, stage_sales
 from caddie.operators.star import dim_date, fact_sales, keyed_sales
 from caddie.operators.surrogate import dense_ordered_ids
-from caddie.plans.loading import StagingTable
-from caddie.schema import CUSTOMER_COLUMNS, LOAD_TS, PRODUCT_COLUMNS, SALES_ID, STORE_COLUMNS
+from caddie.plans.loading import StagingTable, staging_partition
+from caddie.schema import CUSTOMER_COLUMNS, LOAD_TS, PRODUCT_COLUMNS, STORE_COLUMNS
 from caddie.session import new_work_dir
 from caddie.sources.tables import read_sales_lines, read_vat_rates
-from caddie.sources.versioned import TableSet
+from caddie.sources.versioned import NULL_PARTITION, TableSet
 
 DIMENSIONS = {
     "dim_order": (["order_number"], "order_id"),
@@ -37,30 +42,34 @@ DIMENSIONS = {
     "dim_product": (PRODUCT_COLUMNS, "product_id"),
     "dim_customer": (CUSTOMER_COLUMNS, "customer_id"),
 }
-# What lines are matched on when they get the ids of a dimension.
+# What lines are matched on where a dimension can have several rows for it.
 LOOKUPS = {
-    "dim_order": ["order_number"],
     "dim_store": ["store_name"],
     "dim_product": ["product_label", "product_brand"],
     "dim_customer": ["customer_email"],
 }
-LINE_KEYS = (SALES_ID, LOAD_TS)
+# How many staged lines have a dimension row's description.
+LINES = "lines"
 
 
-def extend_dimension(existing: DataFrame, staged: DataFrame, columns: list[str], id_col: str) -> DataFrame:
-    """``existing`` plus every description of ``staged`` it lacks, numbered after its highest id."""
-    seen = existing.select(*columns)
-    fresh = staged.select(*columns).distinct()
-    matches = reduce(lambda a, b: a & b, [fresh[c].eqNullSafe(seen[c]) for c in columns])
-    new = fresh.join(seen, matches, "left_anti")
-    start = existing.agg(F.coalesce(F.max(id_col), F.lit(0))).scalar()
-    numbered = dense_ordered_ids(new, columns, id_col)
-    shifted = numbered.select((F.col(id_col) + start).alias(id_col), *columns)
-    return existing.select(id_col, *columns).unionByName(shifted)
+def line_changes(before: DataFrame, after: DataFrame, columns: list[str]) -> DataFrame:
+    """By how much the number of lines of each description differs; equal ones are left out."""
+    signed = after.select(*columns, F.lit(1).alias(LINES)).unionByName(before.select(*columns, F.lit(-1).alias(LINES)))
+    return signed.groupBy(*columns).agg(F.sum(LINES).alias(LINES)).where(F.col(LINES) != 0)
+
+
+def recount_dimension(known: DataFrame, changes: DataFrame, columns: list[str], id_col: str) -> DataFrame:
+    """``known`` with the line counts of ``changes`` added, new descriptions numbered after its highest id."""
+    unnumbered = changes.withColumn(id_col, F.lit(None).cast("long"))
+    counted = known.unionByName(unnumbered).groupBy(*columns).agg(F.max(id_col).alias(id_col), F.sum(LINES).alias(LINES))
+    start = known.agg(F.coalesce(F.max(id_col), F.lit(0))).scalar()
+    new = dense_ordered_ids(counted.where(F.col(id_col).isNull()).drop(id_col), columns, id_col)
+    numbered = new.withColumn(id_col, F.col(id_col) + start)
+    return counted.where(F.col(id_col).isNotNull()).unionByName(numbered).select(id_col, *columns, LINES)
 
 
 class StarRefresh:
-    """A star under ``root`` refreshed batch by batch."""
+    """A star under ``root`` that follows its staging table."""
 
     def __init__(self, spark: SparkSession, root: str, vat_rates: DataFrame):
         self.spark = spark
@@ -71,45 +80,56 @@ class StarRefresh:
     def refresh(self, batch: DataFrame) -> dict[str, DataFrame]:
         """Apply staged rows (sales id first) as the next batch; returns the published tables.
 
-        Rows that are not newer than what is staged were applied before and
-        are skipped.  The four numbered dimensions are extended concurrently.
+        Rows that are not newer than what is staged were applied before and are skipped.
         """
         self.staging.merge(rows_after(batch, self.staging.high_water_mark()))
-        staged = self.staging.read()
-        fresh = rows_after(staged, self.tables.published().get("mark"))
-
-        def extended(name: str) -> tuple[DataFrame, DataFrame]:
+        return self.follow()
+
+    def follow(self) -> dict[str, DataFrame]:
+        """Bring dimensions and facts in line with the staging table; returns the published tables."""
+        present, described = self.staging.folders(), self.tables.published().get("staging", {})
+        changed = [m for m in {**described, **present} if present.get(m) != described.get(m)]
+        if changed or not described:
+            self._renew(changed, [described[m] for m in changed if m in described], [present[m] for m in changed if m in present])
+            self.tables.publish(staging=present)
+        return {name: self.read(name) for name in [*DIMENSIONS, "dim_date", "fact_sales"]}
+
+    def read(self, name: str) -> DataFrame:
+        """A published table: dimension rows that some staged line has, or the facts."""
+        table = self.tables.read(name)
+        return table.where(F.col(LINES) > 0).drop(LINES) if LINES in table.columns else table
+
+    def _renew(self, months: list[str], old_folders: list[str], new_folders: list[str]) -> None:
+        before, after = self.staging.read_folders(old_folders), self.staging.read_folders(new_folders)
+
+        def recounted(name: str) -> tuple[DataFrame, DataFrame]:
+            """The dimension, and the descriptions that it gained or lost."""
             columns, id_col = DIMENSIONS[name]
-            schema = T.StructType([T.StructField(id_col, T.LongType()), *[staged.schema[c] for c in columns]])
-            current = self.tables.read(name, schema)
-            whole = self.tables.write(name, extend_dimension(current, fresh, columns, id_col))
-            return whole, whole.join(current.select(id_col), id_col, "left_anti").select(*LOOKUPS[name]).distinct()
+            fields = [T.StructField(id_col, T.LongType()), *(after.schema[c] for c in columns), T.StructField(LINES, T.LongType())]
+            known = self.tables.read(name, T.StructType(fields))
+            whole = self.tables.write(name, recount_dimension(known, line_changes(before, after, columns), columns, id_col))
+            old = known.select(id_col, (F.col(LINES) > 0).alias("was"))
+            differs = F.coalesce("was", F.lit(False)) != (F.col(LINES) > 0)
+            return whole.where(F.col(LINES) > 0).drop(LINES), whole.join(old, id_col, "left").where(differs)
 
         with ThreadPoolExecutor(max_workers=len(DIMENSIONS)) as pool:
-            dimensions = dict(zip(DIMENSIONS, pool.map(extended, DIMENSIONS)))
-        written = {name: whole for name, (whole, _) in dimensions.items()}
-        new_dates = dim_date(fresh)
-        dates = self.tables.read("dim_date", new_dates.schema).unionByName(new_dates).distinct()
-        written["dim_date"] = self.tables.write("dim_date", dates)
-
-        # Lines to key again: new ones, and old ones whose lookup key has a new description.
-        named = staged.where(F.col(SALES_ID).isNotNull())
-        changed = [named.join(keys, LOOKUPS[name], "left_semi").select(SALES_ID) for name, (_, keys) in dimensions.items()]
-        ids = reduce(DataFrame.unionByName, changed, fresh.where(F.col(SALES_ID).isNotNull()).select(SALES_ID)).distinct()
-        again = named.join(ids, SALES_ID, "left_semi").unionByName(staged.where(F.col(SALES_ID).isNull()))
-        keyed = keyed_sales(
-            again, written["dim_order"], written["dim_store"], written["dim_customer"], written["dim_product"],
-            keep=LINE_KEYS,
-        )
-        lines = fact_sales(keyed, self.vat_rates, keep=LINE_KEYS)
-        old = self.tables.read("fact_lines", lines.schema).where(F.col(SALES_ID).isNotNull())
-        written["fact_lines"] = self.tables.write("fact_lines", old.join(ids, SALES_ID, "left_anti").unionByName(lines))
-        self.tables.publish(mark=self.staging.high_water_mark())
-        return written
-
-    def fact_sales(self) -> DataFrame:
-        """The fact table without the internal line keys."""
-        return self.tables.read("fact_lines").drop(*LINE_KEYS)
+            results = dict(zip(DIMENSIONS, pool.map(recounted, DIMENSIONS)))
+        dates = lambda df: df.select(F.explode(F.array("order_date", "delivery_date")).alias("date"))
+        changes = line_changes(dates(before), dates(after), ["date"])
+        known = self.tables.read("dim_date", changes.schema).select("date", LINES)
+        counted = known.unionByName(changes).groupBy("date").agg(F.sum(LINES).alias(LINES)).where(F.col(LINES) > 0)
+        parts = dim_date(counted.select(F.col("date").alias("order_date"), F.col("date").alias("delivery_date")))
+        self.tables.write("dim_date", parts.join(counted, parts["date"].eqNullSafe(counted["date"])).select(parts["*"], LINES))
+
+        # Other months with lines that match more or fewer descriptions than before.
+        staged = self.staging.read().withColumn("month", F.coalesce(staging_partition(), F.lit(NULL_PARTITION)))
+        met = [staged.join(results[name][1].select(*key).distinct(), key, "left_semi").select("month") for name, key in LOOKUPS.items()]
+        again = sorted({*months, *(r[0] for r in reduce(DataFrame.unionByName, met).distinct().collect())})
+        present = self.staging.folders()
+        lines = self.staging.read_folders([present[m] for m in again if m in present])
+        orders, stores, products, customers = (results[name][0] for name in DIMENSIONS)
+        facts = fact_sales(keyed_sales(lines, orders, stores, customers, products), self.vat_rates)
+        self.tables.write_months("fact_sales", facts, staging_partition(), again)
 
 
 def incremental_star_refresh(
@@ -118,7 +138,7 @@ def incremental_star_refresh(
     """Build the star from the lines loaded before ``cutoff``, then refresh it with the later ones.
 
     Returns (table_name, row_count, new_rows): each table's size after the
-    refresh and how many rows the refresh added to it.
+    refresh and by how many rows the refresh changed it.
     """
     staged = stage_sales(read_sales_lines(spark, data_dir))
     cut = F.lit(cutoff).cast("timestamp_ntz")
@@ -131,3 +151,20 @@ def incremental_star_refresh(
         for n in second
     ]
     return reduce(DataFrame.unionByName, counts)
+
+
+def withdraw_loads(
+    spark: SparkSession,
+    data_dir: str,
+    since: str = "2025-01-01 00:00:00",
+    until: str = "2025-04-01 00:00:00",
+    warehouse: str | None = None,
+) -> DataFrame:
+    """Take the loads of a faulty period out of staging and the star; returns the staged rows that go or come back."""
+    raw = read_sales_lines(spark, data_dir)
+    star = StarRefresh(spark, warehouse or new_work_dir(spark, "withdraw"), read_vat_rates(spark, data_dir))
+    star.staging.load(raw)
+    star.follow()
+    changes = star.staging.withdraw(raw, since, until)
+    star.follow()
+    return changes

@@ -37,6 +37,24 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _SAFE_VALUE = re.compile(r"^[A-Za-z0-9_.-]+$")
 
 
+def partition_name(value: str | None) -> str:
+    """The folder name of one partition value (a plain name or NULL)."""
+    if value is None:
+        return NULL_PARTITION
+    if not _SAFE_VALUE.match(value):
+        raise ValueError(f"partition value {value!r} is not a plain name")
+    return value
+
+
+def write_partitions(df: DataFrame, partition: Column, path: str) -> dict[str, str]:
+    """Write ``df`` under ``path`` with a folder for each partition value; returns the folders by name."""
+    df.withColumn(PARTITION_COLUMN, partition.cast("string")).write.partitionBy(PARTITION_COLUMN).parquet(path)
+    listing = df.sparkSession.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    folder = F.regexp_extract("path", f"/{PARTITION_COLUMN}=([^/]+)/[^/]+$", 1)
+    names = [r[0] for r in listing.select(folder.alias("v")).where("v != ''").distinct().collect()]
+    return {name: f"{path}/{PARTITION_COLUMN}={name}" for name in names}
+
+
 class VersionedTable:
     """A table at ``root`` whose current state is its highest committed version."""
 
@@ -90,39 +108,31 @@ class VersionedTable:
             return self.spark.read.parquet(commit["path"])
         wanted = commit["partitions"]
         if partitions is not None:
-            names = {self._dir_value(p) for p in partitions}
+            names = {partition_name(p) for p in partitions}
             wanted = {k: v for k, v in wanted.items() if k in names}
         if not wanted:
             return self.spark.createDataFrame([], stored)
         return self.spark.read.schema(stored).parquet(*wanted.values())
 
-    @staticmethod
-    def _dir_value(value: str | None) -> str:
-        if value is None:
-            return NULL_PARTITION
-        if not _SAFE_VALUE.match(value):
-            raise ValueError(f"partition value {value!r} is not a plain name")
-        return value
-
-    def commit_partitions(self, df: DataFrame, partition: Column, **metadata: Any) -> dict[str, Any]:
+    def commit_partitions(
+        self, df: DataFrame, partition: Column, replaced: list[str | None] | None = None, **metadata: Any
+    ) -> dict[str, Any]:
         """Write the partitions ``df`` holds as the next version; carry the others over.
 
         ``partition`` computes each row's partition value (plain names or
         NULL).  Every partition present in ``df`` replaces the previous one;
-        partitions absent from ``df`` keep the folder they had.
+        partitions absent from ``df`` keep the folder they had, unless
+        ``replaced`` names them: those are empty from now on.
         """
         previous = self.latest_commit()
         if previous is not None and "partitions" not in previous:
             raise ValueError(f"{self.root} is not a partitioned table")
         version = 0 if previous is None else previous["version"] + 1
         path = f"{self.root}/data/v{version:08d}-{uuid.uuid4().hex[:12]}"
-        df.withColumn(PARTITION_COLUMN, partition.cast("string")).write.partitionBy(PARTITION_COLUMN).parquet(path)
-        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-        folder = F.regexp_extract("path", f"/{PARTITION_COLUMN}=([^/]+)/[^/]+$", 1)
-        written = [r[0] for r in listing.select(folder.alias("v")).where("v != ''").distinct().collect()]
         partitions = dict(previous["partitions"]) if previous is not None else {}
-        for value in written:
-            partitions[value] = f"{path}/{PARTITION_COLUMN}={value}"
+        for value in replaced or []:
+            partitions.pop(partition_name(value), None)
+        partitions |= write_partitions(df, partition, path)
         return self._append_record(
             {"version": version, "path": path, "partitions": partitions, "schema": df.schema.json(), **metadata}
         )
@@ -184,7 +194,7 @@ class TableSet:
         self.spark = spark
         self.root = root.rstrip("/")
         self._log = VersionedTable(spark, f"{self.root}/_published")
-        self._written: dict[str, str] = {}
+        self._written: dict[str, Any] = {}
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
         path = f"{self.root}/{name}/{uuid.uuid4().hex}"
@@ -192,6 +202,13 @@ class TableSet:
         self._written[name] = path
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def write_months(self, name: str, df: DataFrame, month: Column, replaced: list[str]) -> None:
+        """Save the months ``replaced`` of a table kept by month; its other months keep their contents."""
+        current = self.published()["tables"].get(name, {"months": {}})["months"]
+        kept = {m: folder for m, folder in current.items() if m not in replaced}
+        months = kept | write_partitions(df, month, f"{self.root}/{name}/{uuid.uuid4().hex}")
+        self._written[name] = {"schema": df.schema.json(), "months": months}
+
     def published(self) -> dict[str, Any]:
         """The current record: ``tables`` by name, and what :meth:`publish` was given."""
         return self._log.latest_commit() or {"version": -1, "tables": {}}
@@ -205,6 +222,11 @@ class TableSet:
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         """A published table; an empty frame of ``schema`` before its first publication."""
         path = self.published()["tables"].get(name)
+        if isinstance(path, dict):
+            stored = T.StructType.fromJson(json.loads(path["schema"]))
+            if path["months"]:
+                return self.spark.read.schema(stored).parquet(*path["months"].values())
+            return self.spark.createDataFrame([], stored)
         if path is not None:
             return self.spark.read.parquet(path)
         if schema is None:
