@@ -422,17 +422,9 @@ def top_pairs(star: Star, k: int = 10, probe_labels: int | None = None) -> DataF
         return label_pairs(star).limit(0)
     counts = label_order_counts(star)
     probe = counts.orderBy(F.desc("orders"), "label_key").limit(probe_labels or max(4 * k, 64)).select("label_key")
-    found = (
-        pair_counts(star, x_keys=probe, y_keys=probe)
-        .orderBy(F.desc("cooccurrences"))
-        .limit(k)
-        .select("cooccurrences")
-        .collect()
-    )
-    keys = None
-    if len(found) == k:
-        bound = found[-1]["cooccurrences"]
-        keys = counts.where(F.col("orders") >= F.lit(bound)).select("label_key")
+    found = pair_counts(star, x_keys=probe, y_keys=probe).orderBy(F.desc("cooccurrences")).limit(k)
+    bound = found.agg(F.when(F.count("*") == k, F.min("cooccurrences")).otherwise(0)).scalar()
+    keys = counts.where(F.col("orders") >= bound).select("label_key")
     return label_pairs(star, x_keys=keys, y_keys=keys).orderBy(*order).limit(k)
 
 
@@ -448,23 +440,27 @@ def pair_support(star: Star, min_support: float = 20) -> DataFrame:
     )
 
 
-def _with_item_orders(df: DataFrame, star: Star, label: str, prefix: str) -> DataFrame:
-    supports = product_support(star).select(
-        F.col("product_label").alias(f"_{prefix}_label"),
-        F.col("orders").alias(f"orders_{prefix}"),
-        F.col("support").alias(f"support_{prefix}"),
+def label_supports(star: Star) -> DataFrame:
+    """(label_key, label, orders, support): one row per label, with the measures of :func:`product_support`."""
+    names, supports = label_names(star), product_support(star).withColumnRenamed("product_label", "label")
+    return names.join(supports, names["product_label"].eqNullSafe(supports["label"]), "left").select(
+        "label_key", F.col("product_label").alias("label"), "orders", "support"
     )
-    joined = df.join(supports, df[label].eqNullSafe(supports[f"_{prefix}_label"]), "left")
-    return joined.drop(f"_{prefix}_label")
 
 
-def _scored_pairs(
-    star: Star, y_keys: DataFrame | None = None, min_confidence: float | None = None
-) -> DataFrame:
-    pairs = label_pairs(star, y_keys=y_keys, min_confidence=min_confidence)
-    pairs = _with_item_orders(pairs, star, "label_x", "x")
-    pairs = _with_item_orders(pairs, star, "label_y", "y")
-    return pairs.withColumn("confidence", percent_of_counts("cooccurrences", "orders_x"))
+def _scored_pairs(counts: DataFrame, star: Star) -> DataFrame:
+    """Pairs from :func:`pair_counts` with ``label``, ``orders`` and ``support`` of both sides, joined on the label keys."""
+    for side in "xy":
+        named = label_supports(star).select(
+            F.col("label_key").alias(f"{side}_key"), *(F.col(c).alias(f"{c}_{side}") for c in ("label", "orders", "support"))
+        )
+        counts = counts.join(named, f"{side}_key", "left")
+    return counts
+
+
+def _rules(star: Star, y_keys: DataFrame | None = None, min_confidence: float | None = None) -> DataFrame:
+    pairs = _scored_pairs(pair_counts(star, y_keys=y_keys, min_confidence=min_confidence), star)
+    return pairs.select("*", _pair_label().alias("pair"), percent_of_counts("cooccurrences", "orders_x").alias("confidence"))
 
 
 def pair_confidence(star: Star, min_confidence: float = 80) -> DataFrame:
@@ -473,7 +469,7 @@ def pair_confidence(star: Star, min_confidence: float = 80) -> DataFrame:
     Pairs whose Y is in too few orders for the threshold are skipped while
     pairing (see :func:`pair_counts`).
     """
-    df = _scored_pairs(star, min_confidence=min_confidence).select(
+    df = _rules(star, min_confidence=min_confidence).select(
         "label_x", "label_y", "pair", "cooccurrences", "orders_x", "confidence"
     )
     return df.where(F.col("confidence") > F.lit(min_confidence)).orderBy(
@@ -490,7 +486,7 @@ def pair_lift(
     formed with those labels alone on the Y side.
     """
     frequent = frequent_label_keys(star, min_item_support)
-    df = _scored_pairs(star, y_keys=frequent, min_confidence=min_confidence).withColumn(
+    df = _rules(star, y_keys=frequent, min_confidence=min_confidence).withColumn(
         "lift", lift_from_percents("confidence", "support_y")
     )
     kept = (
@@ -516,16 +512,18 @@ def pair_rules_both_directions(
     """
     frequent = frequent_label_keys(star, min_item_support)
     infrequent = label_names(star).select("label_key").join(frequent, "label_key", "left_anti")
-    pairs = (
-        label_pairs(star, self_pairs=False, y_keys=frequent)
-        .unionByName(label_pairs(star, self_pairs=False, x_keys=frequent, y_keys=infrequent))
-        .where(~F.col("label_x").eqNullSafe(F.col("label_y")))
-    )
-    forward = pairs.select(F.col("label_x").alias("antecedent"), F.col("label_y").alias("consequent"), "cooccurrences")
-    backward = pairs.select(F.col("label_y").alias("antecedent"), F.col("label_x").alias("consequent"), "cooccurrences")
-    rules = forward.unionByName(backward)
-    rules = _with_item_orders(rules, star, "antecedent", "a")
-    rules = _with_item_orders(rules, star, "consequent", "c")
+    counts = pair_counts(star, self_pairs=False, y_keys=frequent).unionByName(
+        pair_counts(star, self_pairs=False, x_keys=frequent, y_keys=infrequent)
+    )
+    pairs = _scored_pairs(counts, star).where(~F.col("label_x").eqNullSafe(F.col("label_y")))
+
+    def directed(a: str, c: str) -> DataFrame:
+        return pairs.select(
+            F.col(f"label_{a}").alias("antecedent"), F.col(f"label_{c}").alias("consequent"), "cooccurrences",
+            F.col(f"orders_{a}").alias("orders_a"), F.col(f"support_{c}").alias("support_c"),
+        )
+
+    rules = directed("x", "y").unionByName(directed("y", "x"))
     scored = rules.select(
         "antecedent",
         "consequent",

@@ -1,9 +1,7 @@
 """Profiles of staged sales: distinct stores, orders, customers, products and days.
 
-Both profiles make one pass over the staged lines.  Each line is doubled into
-its order date and its delivery date so that distinct days come out of the
-same aggregation as the other counts; duplicating rows does not change a
-distinct count, and the line count only takes the order-date copy.
+Order and delivery dates count together as days.  They are counted in an
+aggregate of their own, so that the other counts see each line once.
 """
 
 from __future__ import annotations
@@ -12,16 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _dated(stg: DataFrame) -> DataFrame:
-    side = F.explode(
-        F.array(
-            F.struct(F.lit(0).alias("side"), F.col("order_date").alias("day")),
-            F.struct(F.lit(1).alias("side"), F.col("delivery_date").alias("day")),
-        )
-    ).alias("_d")
-    return stg.select(
-        "store_name", "order_number", "customer_email", "product_label", "product_brand", side
-    ).select("*", "_d.side", "_d.day")
+def _days(stg: DataFrame, distinct: Column) -> Column:
+    """Distinct days, a missing date once, as one value; ``distinct`` counts the column ``day``."""
+    dates = stg.select(F.explode(F.array("order_date", "delivery_date")).alias("day"))
+    missing = F.coalesce(F.max(F.col("day").isNull().cast("int")), F.lit(0))
+    return dates.agg((distinct + missing).cast("bigint")).scalar().alias("days")
 
 
 def _product() -> Column:
@@ -30,12 +23,8 @@ def _product() -> Column:
     return F.when(both, F.struct("product_label", "product_brand"))
 
 
-def _null_day_flag() -> Column:
-    return F.max(F.when(F.col("day").isNull(), 1).otherwise(0))
-
-
-def _lines() -> Column:
-    return F.count(F.when(F.col("side") == 0, F.col("order_number"))).alias("lines")
+def _with_days(counts: DataFrame, days: Column) -> DataFrame:
+    return counts.select("stores", "orders", "customers", "products", days, "lines")
 
 
 def sales_profile(stg: DataFrame) -> DataFrame:
@@ -44,14 +33,14 @@ def sales_profile(stg: DataFrame) -> DataFrame:
     Text compares exactly.  Days count order and delivery dates together, a
     NULL date once.  Lines are rows with an order number.
     """
-    return _dated(stg).agg(
+    counts = stg.agg(
         F.count_distinct("store_name").alias("stores"),
         F.count_distinct("order_number").alias("orders"),
         F.count_distinct("customer_email").alias("customers"),
         F.count_distinct(_product()).alias("products"),
-        (F.count_distinct("day") + _null_day_flag()).cast("bigint").alias("days"),
-        _lines(),
+        F.count("order_number").alias("lines"),
     )
+    return _with_days(counts, _days(stg, F.count_distinct("day")))
 
 
 def approx_sales_profile(stg: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -60,11 +49,11 @@ def approx_sales_profile(stg: DataFrame, rsd: float = 0.01) -> DataFrame:
     ``rsd`` is the relative standard deviation; estimates are deterministic
     for the same input.  The line count stays exact.
     """
-    return _dated(stg).agg(
+    counts = stg.agg(
         F.approx_count_distinct("store_name", rsd).alias("stores"),
         F.approx_count_distinct("order_number", rsd).alias("orders"),
         F.approx_count_distinct("customer_email", rsd).alias("customers"),
         F.approx_count_distinct(_product(), rsd).alias("products"),
-        (F.approx_count_distinct("day", rsd) + _null_day_flag()).cast("bigint").alias("days"),
-        _lines(),
+        F.count("order_number").alias("lines"),
     )
+    return _with_days(counts, _days(stg, F.approx_count_distinct("day", rsd)))

@@ -12,10 +12,12 @@ roll-ups expand only the pre-aggregated rows.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caddie.functions import signed_percent
+from caddie.functions import month_of, signed_percent
 from caddie.operators.star import Star
 from caddie.operators.surrogate import ordered_positions
 
@@ -136,11 +138,6 @@ def revenue_by_resident(star: Star, town: str) -> DataFrame:
     return _highest_first(df, "customer_id")
 
 
-def _cube_input(star: Star, kept: Column | None = None) -> DataFrame:
-    finest = revenue_by(star, ["month", "store_name", "department"])
-    return finest if kept is None else finest.where(kept)
-
-
 def _sorted_keys(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.orderBy(*[F.asc_nulls_last(k) for k in keys])
 
@@ -151,11 +148,12 @@ def revenue_cube(star: Star, with_grouping_id: bool = False) -> DataFrame:
     A column summed over is NULL, like a NULL group value; ``with_grouping_id``
     adds Spark's ``grouping_id()`` to tell them apart.
     """
-    return _cube(_cube_input(star), with_grouping_id)
+    return _cube(star, with_grouping_id)
 
 
-def _cube(finest: DataFrame, with_grouping_id: bool) -> DataFrame:
+def _cube(star: Star, with_grouping_id: bool) -> DataFrame:
     keys = ["month", "store_name", "department"]
+    finest = revenue_by(star, keys)
     aggs = [F.sum("revenue").cast(REVENUE_TYPE).alias("revenue")]
     if with_grouping_id:
         aggs.append(F.grouping_id().alias("grouping_id"))
@@ -174,12 +172,12 @@ def revenue_cube_dice(
     Matching is exact after the case change; NULLs never match.  Subtotals
     cover the kept rows only, and nothing kept gives no rows.
     """
-    kept = (
-        F.upper("store_name").isin(list(stores))
-        & F.col("month").isin([int(m) for m in months])
-        & F.lower("department").isin(list(departments))
-    )
-    return _cube(_cube_input(star, kept), with_grouping_id)
+    in_store = star.dim_store.where(F.upper("store_name").isin(list(stores))).select("store_id")
+    in_department = star.dim_product.where(F.lower("department").isin(list(departments))).select("product_id")
+    # The facts are cut down first, so only those kept are summed and shuffled.
+    facts = star.fact_sales.where(month_of("delivery_date").isin([int(m) for m in months]))
+    facts = facts.join(in_store, "store_id", "left_semi").join(in_department, "product_id", "left_semi")
+    return _cube(replace(star, fact_sales=facts), with_grouping_id)
 
 
 def revenue_rollup(star: Star) -> DataFrame:

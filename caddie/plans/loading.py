@@ -100,14 +100,14 @@ class StagingTable:
         metadata = {"withdrawn": self._recorded("withdrawn") or [], **metadata}
         return self.table.commit_partitions(rows, staging_partition(), high_water_mark=self._later_mark(mark), **metadata)
 
-    def _touched(self, rows: DataFrame) -> tuple[list[str | None], str | None, str]:
-        """The order months ``rows`` fall in, their greatest stamp and a checksum (one small aggregate)."""
+    def _touched(self, rows: DataFrame, checksum: bool = False) -> tuple[list[str | None], str | None, str]:
+        """The order months ``rows`` fall in, their greatest stamp and, if asked for, a checksum (one small aggregate)."""
         stats = rows.agg(
             F.collect_set(staging_partition()).alias("months"),
             F.max(F.col("order_date").isNull().cast("int")).alias("undated"),
             F.max(LOAD_TS).alias("mark"),
             F.count(F.lit(1)).alias("rows"),
-            F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)")).alias("hashes"),
+            (F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)")) if checksum else F.lit(None)).alias("hashes"),
         ).first()
         months = list(stats["months"]) + ([None] if stats["undated"] else [])
         mark = None if stats["mark"] is None else stats["mark"].isoformat()
@@ -143,7 +143,7 @@ class StagingTable:
         again right away, as a restarted job does, changes nothing.
         """
         rows = batch.select(*STAGED_NAMES)
-        months, mark, checksum = self._touched(rows)
+        months, mark, checksum = self._touched(rows, checksum=True)
         latest = self.table.latest_commit()
         if latest is not None and latest.get("batch") == checksum:
             return latest
