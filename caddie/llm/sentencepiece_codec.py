@@ -27,12 +27,14 @@ from caddie.llm.batches import by_bytes
 from caddie.llm.expressions import free_name
 
 SPACE = "▁"
-# Entries kept of each memo; they are dropped beyond it and computed again.
-_MEMO = 1_000_000
+# Entries kept of each memo (about 20 MB in all); they are dropped beyond it and computed again.
+_MEMO = 60_000
+# Bytes of text encoded at a time.
+_BLOCK = 2_000_000
 
 
-class PieceCodec:
-    """Encoder and decoder of one BPE model with byte fallback, given as the bytes of its file."""
+class PieceEncoder:
+    """Encoder of one BPE model with byte fallback, given as the bytes of its file."""
 
     def __init__(self, model: bytes):
         sp = sentencepiece.SentencePieceProcessor(model_proto=model)
@@ -60,13 +62,6 @@ class PieceCodec:
         joined = {c for p in self.ids if len(p) > 1 for c in p}
         # Bytes of characters that never merge with a neighbour.
         self.alone = np.array([b < 128 and b != 32 and chr(b) not in joined for b in range(256)])
-        byte_of = {i: bytes([b]) for b, i in enumerate(self.bytes)}
-        names = {i: " ⁇ " if sp.is_unknown(i) else "" for i in special}
-        self.texts = pa.array(
-            [byte_of.get(i) or names.get(i, sp.id_to_piece(i).replace(SPACE, " ")).encode() for i in range(len(sp))],
-            pa.binary(),
-        )
-        self.spaced = np.array([i not in special and sp.id_to_piece(i).startswith(SPACE) for i in range(len(sp))])
         self._pairs: dict[int, bool] = {}
         self._words: dict[str, list[int]] = {}
 
@@ -185,6 +180,21 @@ class PieceCodec:
             pa.array(before[np.searchsorted(starts, bounds)].astype(np.int32)), found.flatten()
         )
 
+
+class PieceDecoder:
+    """Decoder of the same models.  It knows the text of each id and nothing else, which takes little memory."""
+
+    def __init__(self, model: bytes):
+        sp = sentencepiece.SentencePieceProcessor(model_proto=model)
+        special = {i for i in range(len(sp)) if sp.is_control(i) or sp.is_unknown(i) or sp.is_byte(i)}
+        byte_of = {sp.piece_to_id(f"<0x{b:02X}>"): bytes([b]) for b in range(256)}
+        names = {i: " ⁇ " if sp.is_unknown(i) else "" for i in special}
+        self.texts = pa.array(
+            [byte_of.get(i) or names.get(i, sp.id_to_piece(i).replace(SPACE, " ")).encode() for i in range(len(sp))],
+            pa.binary(),
+        )
+        self.spaced = np.array([i not in special and sp.id_to_piece(i).startswith(SPACE) for i in range(len(sp))])
+
     def decode(self, ids: pa.ListArray) -> list[str]:
         """The text of each id array, without the space that encoding puts before it; NULL gives the empty text."""
         flat = ids.flatten()
@@ -201,9 +211,14 @@ class PieceCodec:
         ]
 
 
-@lru_cache(maxsize=2)
-def _codec(model: bytes) -> PieceCodec:
-    return PieceCodec(model)
+@lru_cache(maxsize=1)
+def _encoder(model: bytes) -> PieceEncoder:
+    return PieceEncoder(model)
+
+
+@lru_cache(maxsize=1)
+def _decoder(model: bytes) -> PieceDecoder:
+    return PieceDecoder(model)
 
 
 def _read(path: str) -> bytes:
@@ -223,9 +238,9 @@ def encode_texts(docs: DataFrame, model_path: str, text: str = "text", into: str
     schema = T.StructType([*rest.schema.fields, T.StructField(into, T.ArrayType(T.IntegerType()))])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(model)
-        for batch in by_bytes(batches, at, 8_000_000):
-            yield pa.RecordBatch.from_arrays([*batch.columns, codec.encode(batch.column(at))], schema.names)
+        encoder = _encoder(model)
+        for batch in by_bytes(batches, at, _BLOCK):
+            yield pa.RecordBatch.from_arrays([*batch.columns, encoder.encode(batch.column(at))], schema.names)
 
     return rest.mapInArrow(encode, schema)
 
@@ -238,9 +253,9 @@ def decode_ids(docs: DataFrame, model_path: str, ids: str = "piece_ids", into: s
     schema = T.StructType([*rest.schema.fields, T.StructField(into, T.StringType())])
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(model)
+        decoder = _decoder(model)
         for batch in batches:
-            texts = pa.array(codec.decode(batch.column(at)), pa.string())
+            texts = pa.array(decoder.decode(batch.column(at)), pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], schema.names)
 
     return rest.mapInArrow(decode, schema)
