@@ -10,7 +10,6 @@ number of documents at a time: it needs no shuffle and little memory.
 from __future__ import annotations
 
 import base64
-import heapq
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -27,8 +26,6 @@ PATTERN = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\
 END_OF_TEXT = "<|endoftext|>"
 # Documents packed together at a time.
 WINDOW = 4096
-# Sequences tried for a whole document before it is cut.
-_TRIES = 16
 Piece = tuple[int | None, int, np.ndarray, int]
 
 
@@ -47,30 +44,23 @@ def assign(pieces: list[Piece], capacity: int) -> list[list[Piece]]:
     """Sequences of at most ``capacity`` tokens that hold all ``pieces``.
 
     There are as few sequences as the tokens need, so together they leave less
-    than one sequence of padding.  A piece is cut only when none of the
-    cheapest sequences has room for the whole of it.
+    than one sequence of padding.  A piece is cut only when no sequence has
+    room for the whole of it; then the roomiest one is filled.
     """
     total = sum(len(p[2]) for p in pieces)
     sequences: list[list[Piece]] = [[] for _ in range(-(-total // capacity))]
-    heap = [(0.0, i, capacity) for i in range(len(sequences))]
+    cost, room = np.zeros(len(sequences)), np.full(len(sequences), capacity)
     todo = sorted(pieces, key=lambda p: len(p[2]))
     while todo:
         doc, start, ids, n = todo.pop()
-        passed = []
-        while heap and len(passed) < _TRIES and heap[0][2] < len(ids):
-            passed.append(heapq.heappop(heap))
-        if not heap or heap[0][2] < len(ids):  # no room for the whole: fill the roomiest of those seen
-            passed.sort(key=lambda s: s[2])
-            cost, at, room = passed.pop()
-            todo.append((doc, start + room, ids[room:], n))
-            ids = ids[:room]
-        else:
-            cost, at, room = heapq.heappop(heap)
-        for s in passed:
-            heapq.heappush(heap, s)
+        at = int(np.where(room >= len(ids), cost, np.inf).argmin())
+        if room[at] < len(ids):
+            at = int(room.argmax())
+            todo.append((doc, start + int(room[at]), ids[room[at] :], n))
+            ids = ids[: room[at]]
         sequences[at].append((doc, start, ids, n))
-        if room > len(ids):
-            heapq.heappush(heap, (cost + piece_cost(len(ids), capacity), at, room - len(ids)))
+        cost[at] += piece_cost(len(ids), capacity)
+        room[at] -= len(ids)
     return sequences
 
 
