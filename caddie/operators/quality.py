@@ -10,16 +10,18 @@ Single checks return their violations, so an empty result is a pass:
 :func:`run_quality_rules` runs a table of declared rules and reports one
 failure count per rule.  Rules are configuration: the rule table is read to
 build the plan, and every count is computed by Spark.  Not-null and range
-rules of one table share one scan; uniqueness and relationship rules are one
+rules look at one row at a time: a :class:`CheckedWriter` counts their failures
+while a table is written, and otherwise those of one table share one scan.  Uniqueness and relationship rules are one
 aggregation or anti join each.  A rule that cannot be evaluated (unknown
 table or column) reports NULL failures instead of stopping the others.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -64,16 +66,59 @@ def check_relationship(child: DataFrame, col: str, parent: DataFrame, field: str
     return child.where(F.col(col).isNotNull()).join(keys, col, "left_anti")
 
 
-def _rule_failures(spark: SparkSession, tables: dict[str, DataFrame], rules: list) -> DataFrame:
+ROW_CHECKS = ("not_null", "between")
+
+
+def _failure_counter(rule: Row) -> Column:
+    """How many rows fail a not-null or range rule, as an aggregate named after the rule."""
+    c = F.col(rule.column_name)
+    if rule.check_kind == "not_null":
+        bad = c.isNull()
+    elif rule.min_value is None:
+        bad = F.lit(False)
+    else:
+        bad = c < F.lit(Decimal(str(rule.min_value)))
+    return F.count_if(F.coalesce(bad, F.lit(False))).alias(f"r{rule.rule_id}")
+
+
+class CheckedWriter:
+    """Writes tables as ``write(name, df)`` does, and counts on the way how many rows fail each not-null and range rule.
+
+    ``failures`` holds the counts by rule id, so checking needs no second scan
+    of what was just written.
+    """
+
+    def __init__(self, write: Callable[[str, DataFrame], DataFrame], rules: DataFrame):
+        self._write = write
+        self._rules = rules.where(F.col("check_kind").isin(*ROW_CHECKS)).collect()
+        self.failures: dict[int, int] = {}
+
+    def __call__(self, name: str, df: DataFrame) -> DataFrame:
+        counters = [_failure_counter(r) for r in self._rules if r.table_name == name and r.column_name in df.columns]
+        if not counters:
+            return self._write(name, df)
+        seen = Observation()
+        table = self._write(name, df.observe(seen, *counters))
+        self.failures.update({int(rule[1:]): n for rule, n in seen.get.items()})
+        return table
+
+
+def _rule_failures(
+    spark: SparkSession, tables: dict[str, DataFrame], rules: list, counted: dict[int, int]
+) -> DataFrame:
     """(rule_id, failures) for every rule; NULL failures when a rule cannot be evaluated."""
     parts: list[DataFrame] = []
     unknown: list[int] = []
     scans: dict[str, list] = {}
+    if counted:
+        parts.append(spark.createDataFrame(list(counted.items()), "rule_id bigint, failures bigint"))
     for r in rules:
         table = tables.get(r.table_name)
+        if r.rule_id in counted:
+            continue
         if table is None or r.column_name not in table.columns:
             unknown.append(r.rule_id)
-        elif r.check_kind in ("not_null", "between"):
+        elif r.check_kind in ROW_CHECKS:
             scans.setdefault(r.table_name, []).append(r)
         elif r.check_kind == "unique":
             parts.append(
@@ -96,16 +141,7 @@ def _rule_failures(spark: SparkSession, tables: dict[str, DataFrame], rules: lis
         else:
             unknown.append(r.rule_id)
     for name, table_rules in scans.items():
-        counters = []
-        for r in table_rules:
-            c = F.col(r.column_name)
-            if r.check_kind == "not_null":
-                bad = c.isNull()
-            else:
-                bound = Decimal(str(r.min_value)) if r.min_value is not None else None
-                bad = F.coalesce(c < F.lit(bound), F.lit(False)) if bound is not None else F.lit(False)
-            counters.append(F.count(F.when(bad, 1)).alias(f"r{r.rule_id}"))
-        wide = tables[name].agg(*counters)
+        wide = tables[name].agg(*map(_failure_counter, table_rules))
         stacked = F.explode(
             F.array(
                 *[
@@ -127,18 +163,19 @@ def _rule_failures(spark: SparkSession, tables: dict[str, DataFrame], rules: lis
     return result
 
 
-def run_quality_rules(rules: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+def run_quality_rules(rules: DataFrame, tables: dict[str, DataFrame], counted: dict[int, int] | None = None) -> DataFrame:
     """(rule_id, table_name, column_name, check_kind, failures, passed) for every declared rule.
 
     ``rules`` has columns rule_id, table_name, column_name, check_kind,
     min_value, parent_table and parent_column.  ``passed`` is true exactly
-    when ``failures`` is 0.
+    when ``failures`` is 0.  ``counted`` gives failures that are known already,
+    by rule id, as a :class:`CheckedWriter` collects them.
     """
     spark = rules.sparkSession
     declared = rules.select(
         "rule_id", "table_name", "column_name", "check_kind", "min_value", "parent_table", "parent_column"
     )
-    failures = _rule_failures(spark, tables, declared.collect())
+    failures = _rule_failures(spark, tables, declared.collect(), counted or {})
     report = declared.select("rule_id", "table_name", "column_name", "check_kind").join(
         failures, "rule_id", "left"
     )

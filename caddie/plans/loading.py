@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from caddie.operators.cleaning import DIMENSIONS, clean_text, described_keys, latest_states, line_facts
 from caddie.operators.conforming import column_sizes, with_oversized_columns
-from caddie.operators.quality import run_quality_rules
+from caddie.operators.quality import CheckedWriter, run_quality_rules
 from caddie.operators.staging import latest_rows_per_key, new_rows, rows_after, stage_sales, upsert
 from caddie.operators.star import build_star_from_staged
 from caddie.schema import LOAD_TS, LOADED_SCHEMA, RAW_NAMES, SALES_ID, STAGED_NAMES
@@ -406,9 +406,11 @@ def daily_sales_refresh(spark: SparkSession, data_dir: str, warehouse: str | Non
     staging = StagingTable(spark, f"{root}/stg_sales")
     staging.load(raw.read().select(*LOADED_SCHEMA.names))
     tables = TableSet(spark, f"{root}/star")
-    star = build_star_from_staged(staging.read(), read_vat_rates(spark, data_dir), tables.write)
+    rules = read_quality_rules(spark, data_dir)
+    write = CheckedWriter(tables.write, rules)
+    star = build_star_from_staged(staging.read(), read_vat_rates(spark, data_dir), write)
     written = {**star.tables(), "raw_sales": raw.read()}
-    results = tables.write("quality_results", run_quality_rules(read_quality_rules(spark, data_dir), written))
+    results = tables.write("quality_results", run_quality_rules(rules, written, write.failures))
     tables.publish()
     failed = results.where(~F.col("passed")).groupBy("table_name").agg(
         F.count(F.lit(1)).alias("failed_checks")

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from caddie.operators.quality import CheckedWriter, run_quality_rules
 from caddie.operators.staging import latest_rows_per_key, stage_sales
 from caddie.operators.star import build_star_from_staged
 from caddie.plans.loading import RawSalesTable, StagingTable, daily_sales_refresh
 from caddie.plans.star_refresh import StarRefresh
 from caddie.schema import LOADED_SCHEMA, RAW_NAMES
-from caddie.sources.tables import read_sales_lines, read_vat_rates
+from caddie.sources.tables import read_quality_rules, read_sales_lines, read_vat_rates
 from caddie.sources.versioned import TableSet, VersionedTable
 from sales_support import normalized, sales_rows
 from test_star_refresh import line
@@ -91,4 +92,15 @@ def test_refresh_equals_rebuild_on_repeated_keys(spark, odd, tmp_path):
     star.refresh(staged.where("load_timestamp >= timestamp_ntz'2025-01-01'"))
     full = build_star_from_staged(latest_rows_per_key(staged), vat)
     total = lambda df: df.selectExpr("count(*)", "sum(amount_gross)").first()
-    assert total(star.fact_sales()) == total(full.fact_sales)
+    assert total(star.read("fact_sales")) == total(full.fact_sales)
+
+
+def test_failures_counted_while_writing_equal_a_scan(spark, sf0001, tmp_path):
+    rules = read_quality_rules(spark, sf0001)
+    tables = TableSet(spark, str(tmp_path))
+    write = CheckedWriter(tables.write, rules)
+    staged = stage_sales(read_sales_lines(spark, sf0001))
+    star = build_star_from_staged(staged, read_vat_rates(spark, sf0001), write, write_staging=True).tables()
+    expected = {r.rule_id for r in rules.collect() if r.check_kind in ("not_null", "between")}
+    assert set(write.failures) == expected and any(write.failures.values())
+    assert run_quality_rules(rules, star, write.failures).collect() == run_quality_rules(rules, star).collect()
