@@ -22,19 +22,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-from caddie.llm.components import connected_components
-from caddie.llm.shingles import parity_bits, set_id, shingle_sets
+from caddie.llm.batches import by_bytes
+from caddie.llm.set_links import SIGNATURE, linked_groups, named_texts, signature_columns
+from caddie.llm.shingles import set_id, shingle_sets
 from caddie.session import new_work_dir
 
 # Hash buckets in which occurrences of shingles are counted to tell rare from frequent ones.
 _BUCKETS = 2**16
-# Most nodes, and most shingles, that one tile holds.
-_TILE_NODES, _TILE_SHINGLES = 1024, 2_000_000
-_WORDS = 16
 
 
 def _bucket_counts(texts: DataFrame, width: int) -> np.ndarray:
@@ -56,23 +53,15 @@ def _bucket_counts(texts: DataFrame, width: int) -> np.ndarray:
 
 
 def _signatures(texts: DataFrame, width: int) -> DataFrame:
-    """Per document: the id of its shingle set, the set's size and its bitmap."""
+    """Per document: its id and the signature of its shingle set."""
+    names = ["id", *(c.split()[0] for c in SIGNATURE.split(", "))]
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            nodes, sizes, bits = [], [], []
-            for s in shingle_sets(batch.column(1), width):
-                nodes.append(set_id(s) if len(s) else None)
-                sizes.append(len(s))
-                bits.append(parity_bits(s))
-            flat = pa.array(np.concatenate(bits)) if bits else pa.array([], pa.int64())
-            bitmap = pa.ListArray.from_arrays(pa.array(np.arange(len(bits) + 1, dtype=np.int32) * _WORDS), flat)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), bitmap],
-                ["id", "node", "size", "bits"],
-            )
+        for batch in by_bytes(batches, 1):
+            sets = list(shingle_sets(batch.column(1), width))
+            yield pa.RecordBatch.from_arrays([batch.column(0), *signature_columns(sets)], names)
 
-    return texts.select("id", "text").mapInArrow(sign, "id long, node long, size long, bits array<long>")
+    return texts.select("id", "text").mapInArrow(sign, f"id long, {SIGNATURE}")
 
 
 def _rare_shingles(texts: DataFrame, width: int, percent: int, counts: np.ndarray) -> DataFrame:
@@ -102,75 +91,10 @@ def _rare_shingles(texts: DataFrame, width: int, percent: int, counts: np.ndarra
     return texts.select("text").mapInArrow(rare, "token long, node long")
 
 
-def _most_overlap(a: str, b: str) -> Column:
-    """The largest overlap that the sizes and bitmaps of two nodes allow."""
-    differing = sum(
-        (F.bit_count(F.get(f"{a}bits", F.lit(i)).bitwiseXOR(F.get(f"{b}bits", F.lit(i)))) for i in range(_WORDS)),
-        F.lit(0),
-    )
-    return F.least(F.col(f"{a}size"), F.col(f"{b}size"), F.floor((F.col(f"{a}size") + F.col(f"{b}size") - differing) / 2))
-
-
-def _reaches(overlap: Column, a: str, b: str, percent: int) -> Column:
-    """Whether an overlap makes a Jaccard similarity of ``percent`` or more."""
-    return (100 + percent) * overlap >= percent * (F.col(f"{a}size") + F.col(f"{b}size"))
-
-
-def _tile_links(members: list[tuple[int, np.ndarray]], percent: int) -> Iterator[tuple[int, int]]:
-    """Links that connect all similar members of one tile, found smallest sets first."""
-    members = sorted({node: s for node, s in members}.items(), key=lambda m: (len(m[1]), m[0]))
-    sizes = np.array([len(s) for _, s in members], np.int64)
-    bits = np.array([parity_bits(s) for _, s in members]).view(np.uint64)
-    group = np.arange(len(members))
-    for i in range(1, len(members)):
-        first = int(np.searchsorted(sizes, -(-percent * sizes[i] // 100)))
-        both = sizes[first:i] + sizes[i]
-        most = (both - np.bitwise_count(bits[first:i] ^ bits[i]).sum(axis=1, dtype=np.int64)) // 2
-        able = np.flatnonzero((100 + percent) * most >= percent * both)
-        able = able[np.argsort(-most[able] / both[able], kind="stable")] + first
-        while len(able := able[group[able] != group[i]]):
-            j, able = int(able[0]), able[1:]
-            a, b = members[j][1], members[i][1]
-            at = np.minimum(np.searchsorted(b, a), len(b) - 1)
-            if (100 + percent) * int(np.count_nonzero(b[at] == a)) >= percent * int(sizes[i] + sizes[j]):
-                group[group == group[i]] = group[j]
-                yield members[j][0], members[i][0]
-
-
-def _links(texts: DataFrame, pairs: DataFrame, nodes: DataFrame, width: int, percent: int) -> DataFrame:
-    """True links among nodes dealt to tiles by ``pairs`` (``pivot``, ``node``).
-
-    A pivot with many nodes has several tiles, each with the pivot in it, so no
-    task holds more than one tile of bounded size.
-    """
-    weighed = pairs.join(nodes.select("node", "size"), "node")
-    tiles = weighed.groupBy("pivot").agg(
-        F.ceil(F.greatest(F.count("*") / _TILE_NODES, F.sum("size") / _TILE_SHINGLES)).cast("int").alias("tiles")
-    )
-    members = pairs.join(tiles, "pivot").select("pivot", F.pmod(F.xxhash64("node"), "tiles").cast("int").alias("tile"), "node")
-    pivots = tiles.select("pivot", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"), F.col("pivot").alias("node"))
-    placed = members.union(pivots).join(nodes.select("node", "id"), "node")
-    bodies = texts.join(placed, "id").select("pivot", "tile", "node", "text")
-
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def tiles() -> Iterator[list[tuple[int, np.ndarray]]]:
-            at, members = None, []
-            for batch in batches:
-                keys = zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True)
-                for (pivot, tile, node), s in zip(keys, shingle_sets(batch.column(3), width), strict=True):
-                    if (pivot, tile) != at:
-                        yield members
-                        at, members = (pivot, tile), []
-                    if len(s) and set_id(s) == node:  # a repeated id may bring another text
-                        members.append((node, s))
-            yield members
-
-        for members in tiles():
-            if found := list(_tile_links(members, percent)) if len(members) > 1 else []:
-                a, b = zip(*found, strict=True)
-                yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
-
-    return bodies.repartition("pivot", "tile").sortWithinPartitions("pivot", "tile").mapInArrow(link, "a long, b long")
+def _written(signed: DataFrame) -> str:
+    path = new_work_dir(signed.sparkSession, "jaccard")
+    signed.write.parquet(path)
+    return path
 
 
 def similar_groups(
@@ -183,67 +107,7 @@ def similar_groups(
     an id each get a row; rows without an id are left out, as nothing can name
     them.
     """
-    spark = docs.sparkSession
-    root = new_work_dir(spark, "jaccard")
-
-    def kept(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{root}/{name}")
-        return spark.read.parquet(f"{root}/{name}")
-
-    texts = docs.where(F.col(f"`{id}`").isNotNull()).select(
-        F.col(f"`{id}`").cast("long").alias("id"), F.col(f"`{text}`").alias("text")
-    )
-    signed = kept(_signatures(texts, width), "signatures")
-    nodes = kept(
-        signed.where("node IS NOT NULL").groupBy("node").agg(
-            F.min("id").alias("id"), F.first("size").alias("size"), F.first("bits").alias("bits")
-        ),
-        "nodes",
-    )
-    by_token = Window.partitionBy("token")
-    met = _rare_shingles(texts, width, percent, _bucket_counts(texts, width)).select(
-        "token", "node", F.min("node").over(by_token).alias("pivot"), F.max("node").over(by_token).alias("last")
-    )
-    met = kept(met.where("pivot <> last").select("token", "node", "pivot"), "meetings")
-
-    def sided(df: DataFrame, key: str, side: str) -> DataFrame:
-        named = nodes.select(F.col("node").alias(key), F.col("size").alias(f"{side}size"), F.col("bits").alias(f"{side}bits"))
-        return df.join(named, key)
-
-    # A node goes to the pivot it can overlap most. One below half of the threshold's
-    # distance from the pivot cannot be linked with what is linked to the pivot.
-    pairs = sided(sided(met.where("node <> pivot").select("node", "pivot").distinct(), "node", "a_"), "pivot", "b_")
-    share = _most_overlap("a_", "b_") / (F.col("a_size") + F.col("b_size") - _most_overlap("a_", "b_"))
-    near = pairs.select("node", "pivot", share.alias("share")).where(F.col("share") >= max(0, 2 * percent - 100) / 100)
-    dealt = kept(near.groupBy("node").agg(F.max_by("pivot", F.struct("share", "pivot")).alias("pivot")), "dealt")
-    links = kept(_links(texts, dealt, nodes, width, percent), "links")
-    labels = connected_components(links)
-
-    # What is still apart although it meets: compare it with all it could be linked to.
-    own = met.select("token", "node").join(labels, "node", "left").select(
-        "token", "node", F.coalesce("component", "node").alias("component")
-    )
-    sums = own.groupBy("token", "component").agg(F.count("*").alias("n"))
-    mixed = sums.groupBy("token").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts"))
-    apart = kept(own.join(mixed.where("parts > 1"), "token").drop("parts"), "apart")
-    left = sided(apart.where("component <> main").withColumnRenamed("node", "a"), "a", "a_").withColumnRenamed("component", "a_component")
-    right = sided(apart.withColumnRenamed("node", "b"), "b", "b_").withColumnRenamed("component", "b_component").withColumnRenamed("main", "b_main")
-    able = left.join(
-        right,
-        (left["token"] == right["token"])
-        & (F.col("a_component") != F.col("b_component"))
-        & ((F.col("a") < F.col("b")) | (F.col("b_component") == F.col("b_main")))
-        & (100 * F.least("a_size", "b_size") >= percent * F.greatest("a_size", "b_size"))
-        & _reaches(_most_overlap("a_", "b_"), "a_", "b_", percent),
-    )
-    rest = kept(able.select(F.col("a").alias("pivot"), F.col("b").alias("node")).distinct(), "rest")
-    if not rest.isEmpty():
-        labels = connected_components(links.union(_links(texts, rest, nodes, width, percent)))
-
-    grouped = signed.select("id", "node", "size").join(labels, "node", "left").select(
-        "id", "size", F.coalesce("component", "node").alias("component")
-    )
-    smallest = grouped.where("component IS NOT NULL").groupBy("component").agg(F.min("id").alias("first"))
-    return grouped.join(smallest, "component", "left").select(
-        F.col("id").alias(id), F.col("size").alias("n_shingles"), F.coalesce("first", "id").alias("component_id")
-    )
+    texts = named_texts(docs, id, text)
+    signed = texts.sparkSession.read.parquet(_written(_signatures(texts, width)))
+    met = _rare_shingles(texts, width, percent, _bucket_counts(texts, width))
+    return linked_groups(texts, signed, met, width, percent).withColumnRenamed("id", id)

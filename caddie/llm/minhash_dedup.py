@@ -21,8 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caddie.llm.set_links import bitmap_column, linked_groups, named_texts
-from caddie.llm.shingles import mix, parity_bits, set_id, shingle_sets
+from caddie.llm.set_links import SIGNATURE, linked_groups, named_texts, signature_columns
+from caddie.llm.shingles import mix, shingle_sets
 from caddie.session import new_work_dir
 
 PERMUTATIONS = 48
@@ -60,7 +60,8 @@ def band_keys(least: np.ndarray, greatest: np.ndarray) -> np.ndarray:
 
 
 def _signatures(texts: DataFrame, width: int, permutations: int) -> DataFrame:
-    """Per text: the id of its shingle set, the set's size and bitmap, and its band keys."""
+    """Per text: the signature of its shingle set and its band keys."""
+    names = ["id", *(c.split()[0] for c in SIGNATURE.split(", ")), "bands"]
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def flushed(ids: list[int], sets: list[np.ndarray]) -> pa.RecordBatch:
@@ -68,12 +69,7 @@ def _signatures(texts: DataFrame, width: int, permutations: int) -> DataFrame:
             keys = band_keys(*min_max_values(full, permutations))
             ends = np.cumsum([0, *(keys.shape[1] if len(s) else 0 for s in sets)]).astype(np.int32)
             bands = pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.ravel().view(np.int64)))
-            nodes = pa.array([set_id(s) if len(s) else None for s in sets], pa.int64())
-            sizes = pa.array([len(s) for s in sets], pa.int64())
-            bits = bitmap_column([parity_bits(s) for s in sets])
-            return pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), nodes, sizes, bits, bands], ["id", "node", "size", "bits", "bands"]
-            )
+            return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), *signature_columns(sets), bands], names)
 
         ids, sets, held = [], [], 0
         for batch in batches:
@@ -87,7 +83,7 @@ def _signatures(texts: DataFrame, width: int, permutations: int) -> DataFrame:
         if ids:
             yield flushed(ids, sets)
 
-    return texts.mapInArrow(sign, "id long, node long, size long, bits array<long>, bands array<long>")
+    return texts.mapInArrow(sign, f"id long, {SIGNATURE}, bands array<long>")
 
 
 def near_duplicates(

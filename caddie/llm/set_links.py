@@ -24,14 +24,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caddie.llm.components import connected_components
-from caddie.llm.shingles import parity_bits, set_id, shingle_sets
+from caddie.llm.shingles import enough_bits, parity_bits, set_id, shingle_sets
 from caddie.session import new_work_dir
 
 # Most nodes, and most shingles, that one tile holds.
 _TILE_NODES, _TILE_SHINGLES = 1024, 2_000_000
-# Up to so many ids (about 100 MB) are sent to all tasks to pick out their texts before
-# the shuffle; if there are more, the join shuffles all texts once.
-_FEW_IDS = 2**22
+# Longest bitmaps compared in a tile, which bounds its memory; sets are intersected in any case.
+_TILE_BITS = 2**16
+# Up to so many rows of a few numbers (about 200 MB) are sent to all tasks to pick out what
+# belongs to them before a shuffle; if there are more, the join shuffles both sides.
+_FEW = 2**21
 # Longs in one bitmap.
 WORDS = 16
 
@@ -43,19 +45,51 @@ def named_texts(docs: DataFrame, id: str, text: str) -> DataFrame:
     )
 
 
-def bitmap_column(bitmaps: list[np.ndarray]) -> pa.ListArray:
-    """Bitmaps of :func:`~caddie.llm.shingles.parity_bits` as one Arrow column."""
-    flat = pa.array(np.concatenate(bitmaps)) if bitmaps else pa.array([], pa.int64())
-    return pa.ListArray.from_arrays(pa.array(np.arange(len(bitmaps) + 1, dtype=np.int32) * WORDS), flat)
+SIGNATURE = "node long, size long, bits array<long>, wide array<long>"
+
+
+def signature_columns(sets: list[np.ndarray]) -> list[pa.Array]:
+    """The columns of :data:`SIGNATURE` for shingle sets: id and size of each, and its bitmaps.
+
+    ``bits`` has the same length for all.  Larger sets fill it up, so they have
+    one that grows with them, ``wide``.
+    """
+    bits = [parity_bits(s) for s in sets]
+    flat = pa.array(np.concatenate(bits)) if bits else pa.array([], pa.int64())
+    wide = [parity_bits(s, n) if (n := enough_bits(len(s))) > 64 * WORDS else None for s in sets]
+    return [
+        pa.array([set_id(s) if len(s) else None for s in sets], pa.int64()),
+        pa.array([len(s) for s in sets], pa.int64()),
+        pa.ListArray.from_arrays(pa.array(np.arange(len(bits) + 1, dtype=np.int32) * WORDS), flat),
+        pa.array(wide, pa.list_(pa.int64())),
+    ]
+
+
+def _overlap_without(differing: Column, a: str, b: str) -> Column:
+    """The largest overlap of two nodes that differ in so many elements at least."""
+    return F.least(F.col(f"{a}size"), F.col(f"{b}size"), F.floor((F.col(f"{a}size") + F.col(f"{b}size") - differing) / 2))
 
 
 def _most_overlap(a: str, b: str) -> Column:
-    """The largest overlap that the sizes and bitmaps of two nodes allow."""
+    """The largest overlap that the sizes and short bitmaps of two nodes allow."""
     differing = sum(
         (F.bit_count(F.get(f"{a}bits", F.lit(i)).bitwiseXOR(F.get(f"{b}bits", F.lit(i)))) for i in range(WORDS)),
         F.lit(0),
     )
-    return F.least(F.col(f"{a}size"), F.col(f"{b}size"), F.floor((F.col(f"{a}size") + F.col(f"{b}size") - differing) / 2))
+    return _overlap_without(differing, a, b)
+
+
+def _most_overlap_of_large(a: str, b: str) -> Column:
+    """The same by the wide bitmaps, where both nodes have one and their lengths are equal or one is twice the other."""
+    a_bits, b_bits = F.col(f"{a}wide"), F.col(f"{b}wide")
+    words = F.least(F.size(a_bits), F.size(b_bits))
+    add = lambda x, y: x.bitwiseXOR(y)
+    halved = lambda bits: F.when(F.size(bits) == words, bits).otherwise(
+        F.zip_with(F.slice(bits, F.lit(1), words), F.slice(bits, words + 1, words), add)
+    )
+    differing = F.aggregate(F.zip_with(halved(a_bits), halved(b_bits), add), F.lit(0), lambda n, x: n + F.bit_count(x))
+    comparable = a_bits.isNotNull() & b_bits.isNotNull() & (F.greatest(F.size(a_bits), F.size(b_bits)) <= 2 * words)
+    return F.when(comparable, _overlap_without(differing, a, b)).otherwise(F.least(f"{a}size", f"{b}size"))
 
 
 def _reaches(overlap: Column, a: str, b: str, percent: int) -> Column:
@@ -67,7 +101,7 @@ def _tile_links(members: list[tuple[int, np.ndarray]], percent: int) -> Iterator
     """Links that connect all similar members of one tile, found smallest sets first."""
     members = sorted({node: s for node, s in members}.items(), key=lambda m: (len(m[1]), m[0]))
     sizes = np.array([len(s) for _, s in members], np.int64)
-    bits = np.array([parity_bits(s) for _, s in members]).view(np.uint64)
+    bits = np.array([parity_bits(s, min(enough_bits(int(sizes[-1])), _TILE_BITS)) for _, s in members]).view(np.uint64)
     group = np.arange(len(members))
     for i in range(1, len(members)):
         first = int(np.searchsorted(sizes, -(-percent * sizes[i] // 100)))
@@ -93,7 +127,8 @@ def _distinct_meetings(met: DataFrame) -> DataFrame:
     """
     low, high = F.col("node").bitwiseAND(F.lit(2**32 - 1)), F.shiftrightunsigned("node", 32)
     sets = met.groupBy("token").agg(F.count("*").alias("n"), F.sum(low).alias("low"), F.sum(high).alias("high"))
-    return sets.where("n > 1").groupBy("n", "low", "high").agg(F.min("token").alias("token")).select("token")
+    same = F.xxhash64("n", "low", "high").alias("nodes")
+    return sets.where("n > 1").groupBy(same).agg(F.min("token").alias("token")).select("token")
 
 
 def _links(texts: DataFrame, pairs: DataFrame, nodes: DataFrame, width: int, percent: int, path: str) -> DataFrame:
@@ -111,9 +146,8 @@ def _links(texts: DataFrame, pairs: DataFrame, nodes: DataFrame, width: int, per
     pivots = tiles.select("pivot", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"), F.col("pivot").alias("node"))
     members.union(pivots).join(nodes.select("node", "id"), "node").write.parquet(path)
     places = texts.sparkSession.read.parquet(path)
-    ids = places.select("id").distinct()
-    if ids.count() <= _FEW_IDS:
-        texts = texts.join(F.broadcast(ids), "id", "left_semi")
+    if places.count() <= _FEW:
+        places = F.broadcast(places)
     bodies = texts.join(places, "id").select("pivot", "tile", "node", "text")
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,8 +174,7 @@ def _links(texts: DataFrame, pairs: DataFrame, nodes: DataFrame, width: int, per
 def linked_groups(texts: DataFrame, signed: DataFrame, met: DataFrame, width: int, percent: int) -> DataFrame:
     """``id``, ``n_shingles`` and ``component_id`` (the smallest id reachable by links) for every row of ``signed``.
 
-    ``signed`` holds ``id``, ``node``, ``size`` and ``bits`` of every text,
-    ``node`` being NULL for texts without words; ``met`` holds ``token`` and
+    ``signed`` holds ``id`` and the :data:`SIGNATURE` of every text, ``node`` being NULL for texts without words; ``met`` holds ``token`` and
     ``node``, where rows may repeat.
     """
     spark = texts.sparkSession
@@ -153,25 +186,29 @@ def linked_groups(texts: DataFrame, signed: DataFrame, met: DataFrame, width: in
 
     nodes = kept(
         signed.where("node IS NOT NULL").groupBy("node").agg(
-            F.min("id").alias("id"), F.first("size").alias("size"), F.first("bits").alias("bits")
+            F.min("id").alias("id"), *(F.first(c).alias(c) for c in ("size", "bits", "wide"))
         ),
         "nodes",
     )
     tokens = kept(_distinct_meetings(met), "tokens")
+    if tokens.count() <= _FEW:
+        tokens = F.broadcast(tokens)
     together = kept(met.join(tokens, "token").select("token", "node").distinct(), "together")
     # Written first, so that the join is a stage of its own, in which a frequent token is split.
     ends = together.groupBy("token").agg(F.min("node").alias("pivot"), F.max("node").alias("last"))
     met = kept(together.join(kept(ends.where("pivot <> last").drop("last"), "pivots"), "token"), "meetings")
 
     def sided(df: DataFrame, key: str, side: str) -> DataFrame:
-        named = nodes.select(F.col("node").alias(key), F.col("size").alias(f"{side}size"), F.col("bits").alias(f"{side}bits"))
-        return df.join(named, key)
+        return df.join(nodes.select(F.col("node").alias(key), *(F.col(c).alias(side + c) for c in ("size", "bits", "wide"))), key)
 
     # A node goes to the pivot it can overlap most. One below half of the threshold's
     # distance from the pivot cannot be linked with what is linked to the pivot.
     pairs = sided(sided(met.where("node <> pivot").select("node", "pivot").distinct(), "node", "a_"), "pivot", "b_")
-    share = _most_overlap("a_", "b_") / (F.col("a_size") + F.col("b_size") - _most_overlap("a_", "b_"))
-    near = pairs.select("node", "pivot", share.alias("share")).where(F.col("share") >= max(0, 2 * percent - 100) / 100)
+    half = max(0, 2 * percent - 100)
+    bounded = pairs.where(_reaches(_most_overlap("a_", "b_"), "a_", "b_", half))
+    most = F.least(_most_overlap("a_", "b_"), _most_overlap_of_large("a_", "b_"))
+    share = (most / (F.col("a_size") + F.col("b_size") - most)).alias("share")
+    near = bounded.select("node", "pivot", share).where(F.col("share") >= half / 100)
     dealt = kept(near.groupBy("node").agg(F.max_by("pivot", F.struct("share", "pivot")).alias("pivot")), "dealt")
     links = kept(_links(texts, dealt, nodes, width, percent, f"{root}/places"), "links")
     labels = connected_components(links)
@@ -191,16 +228,17 @@ def linked_groups(texts: DataFrame, signed: DataFrame, met: DataFrame, width: in
         & (F.col("a_component") != F.col("b_component"))
         & ((F.col("a") < F.col("b")) | (F.col("b_component") == F.col("b_main")))
         & (100 * F.least("a_size", "b_size") >= percent * F.greatest("a_size", "b_size"))
-        & _reaches(_most_overlap("a_", "b_"), "a_", "b_", percent),
+        & _reaches(_most_overlap("a_", "b_"), "a_", "b_", percent)
+        & _reaches(_most_overlap_of_large("a_", "b_"), "a_", "b_", percent),
     )
     rest = kept(able.select(F.col("a").alias("pivot"), F.col("b").alias("node")).distinct(), "rest")
     if not rest.isEmpty():
         labels = connected_components(links.union(_links(texts, rest, nodes, width, percent, f"{root}/places-of-rest")))
 
-    grouped = signed.select("id", "node", "size").join(labels, "node", "left").select(
-        "id", "size", F.coalesce("component", "node").alias("component")
-    )
-    smallest = grouped.where("component IS NOT NULL").groupBy("component").agg(F.min("id").alias("first"))
-    return grouped.join(smallest, "component", "left").select(
-        "id", F.col("size").alias("n_shingles"), F.coalesce("first", "id").alias("component_id")
+    linked = labels.join(nodes.select("node", "id"), "node")
+    smallest = linked.groupBy("component").agg(F.min("id").alias("first"))
+    first = linked.join(smallest, "component").select("node", "first")
+    answers = nodes.select("node", "id").join(first, "node", "left").select("node", F.coalesce("first", "id").alias("component_id"))
+    return signed.select("id", "node", "size").join(kept(answers, "answers"), "node", "left").select(
+        "id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id")
     )

@@ -91,7 +91,14 @@ def set_id(shingles: np.ndarray) -> int:
 def parity_bits(shingles: np.ndarray, bits: int = 1024) -> np.ndarray:
     """A bitmap in which each bit is the parity of the elements hashed to it.
 
-    Two bitmaps differ in at most as many bits as their sets differ in elements.
+    Two bitmaps differ in at most as many bits as their sets differ in
+    elements.  ``bits`` is a power of two; the two halves of a bitmap, added
+    without carry, are the bitmap of half the size.
     """
-    place = (shingles >> np.uint64(64 - (bits.bit_length() - 1))).astype(np.int64)
+    place = (shingles & np.uint64(bits - 1)).astype(np.int64)
     return np.packbits(np.bincount(place, minlength=bits).astype(np.uint8) & 1).view(np.int64)
+
+
+def enough_bits(size: int) -> int:
+    """The size of a bitmap that still tells sets of ``size`` elements apart."""
+    return max(1024, 1 << (size - 1).bit_length())
