@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caddie.session import new_work_dir
+
 PERIOD_DAYS = 28
 # Weight of a period relative to the one after it; 1 is the plain mean.
 DECAYS = (0.5, 0.7, 0.8, 0.9, 0.95, 0.98, 1.0)
@@ -49,17 +51,18 @@ def store_demand(facts: DataFrame, start: str) -> DataFrame:
     """
     day = F.lit(start).cast("date")
     known = facts.where(F.col("order_date").isNotNull() & F.col("store_name").isNotNull() & F.col("product_label").isNotNull())
+    # Number 0 ends the day before ``start``, and -1 is the period to forecast.
     period = F.floor((F.datediff(day, "order_date") - 1) / PERIOD_DAYS).cast("int").alias("period")
+    path = new_work_dir(facts.sparkSession, "demand")
     # At most one row per store, label and four weeks goes on from here.
-    history = known.where(F.col("order_date") < day).groupBy(*KEY, period).agg(
-        F.coalesce(F.sum("quantity_ordered"), F.lit(0)).alias("quantity")
-    )
+    known.groupBy(*KEY, period).agg(F.coalesce(F.sum("quantity_ordered"), F.lit(0)).alias("quantity")).write.parquet(path)
+    demand = facts.sparkSession.read.parquet(path)
+    history = demand.where("period >= 0")
     periods = (history.agg(F.max("period")).first()[0] or 0) + 1
     expected = history.groupBy(*KEY).agg(
         F.greatest(_weighted_mean(learn_decay(history, periods), 0, periods), F.lit(0.0)).alias("expected_quantity")
     )
-    window = (F.col("order_date") >= day) & (F.col("order_date") < F.date_add(day, PERIOD_DAYS))
-    actual = known.where(window).groupBy(*KEY).agg(F.sum("quantity_ordered").alias("actual"))
+    actual = demand.where("period = -1").select(*KEY, F.col("quantity").alias("actual"))
     return expected.join(actual, KEY, "left").select(
         *KEY, "expected_quantity", F.coalesce("actual", F.lit(0)).cast("long").alias("actual_quantity")
     )
