@@ -25,6 +25,8 @@ from caddie.session import new_work_dir
 # Characters counted as symbols, as the inside of a regular expression's character class.
 SYMBOLS = "#*$%&|<>"
 N_CLASSES = 7
+# How many typical documents each language's character histogram is averaged with.
+_TYPICAL_DOCUMENTS = 20
 
 
 @dataclass(frozen=True)
@@ -35,7 +37,9 @@ class Limits:
     histograms are judged from ``min_chars`` characters on.  How often common
     words occur varies more the shorter a text is, so the distance allowed
     there is ``max_word_distance`` + ``word_spread`` / sqrt(number of words).
-    Distances lie between 0 and 1.
+    A reference from few documents says little, so ``document_spread`` /
+    sqrt(number of documents in the language) comes on top.  Distances lie
+    between 0 and 1.
     """
 
     min_words: int = 50
@@ -44,6 +48,7 @@ class Limits:
     max_char_distance: float = 0.3
     max_word_distance: float = 0.06
     word_spread: float = 2.2
+    document_spread: float = 0.3
 
 
 @dataclass(frozen=True)
@@ -53,6 +58,7 @@ class References:
     common: dict[str, list[str]] = field(default_factory=dict)
     chars: dict[str, list[float]] = field(default_factory=dict)
     words: dict[str, list[float]] = field(default_factory=dict)
+    documents: dict[str, int] = field(default_factory=dict)
 
 
 # Bits that hold a window's place beside its hash; longer texts keep the two apart.
@@ -119,33 +125,29 @@ def character_classes(text: Column, blanks: Column) -> Column:
 
 
 def learn_common_words(
-    docs: DataFrame, text: str = "text", language: str = "lang", size: int = 10, min_documents: int = 20, limits: Limits = Limits()
+    docs: DataFrame, text: str = "text", language: str = "lang", size: int = 10, limits: Limits = Limits()
 ) -> dict[str, list[str]]:
     """The ``size`` most common words of every language, by their mean share of a document.
 
     Every document weighs the same, so one that repeats a word a million times
-    does not make it common, and a word has a letter.  Languages with fewer than ``min_documents``
-    documents that are long enough to be judged are left out: their common words
-    would be those of a few topics.
+    does not make it common, and a word has a letter.  Only documents long
+    enough to be judged count.
     """
     lang = F.col(f"`{language}`")
     rows = docs.where(lang.isNotNull()).select(lang.alias("lang"), words_of(with_spaces(F.col(f"`{text}`"))).alias("words"))
     rows = rows.where(F.size("words") >= limits.min_words)
     # Whole numbers add up to the same sum in any order.
     weighed = rows.select("lang", F.floor(F.lit(1e9) / F.size("words")).alias("weight"), F.explode("words").alias("word"))
-    documents = rows.groupBy("lang").count().where(F.col("count") >= min_documents)
-    known = [r["lang"] for r in documents.collect()]
     order = Window.partitionBy("lang").orderBy(F.desc("weight"), "word")
     top = (
-        weighed.where(F.col("lang").isin(known))
-        .groupBy("lang", "word")
+        weighed.groupBy("lang", "word")
         .agg(F.sum("weight").alias("weight"))
         .where(F.col("word").rlike(r"\p{L}"))
         .withColumn("place", F.row_number().over(order))
         .where(F.col("place") <= size)
         .collect()
     )
-    return {code: sorted(r["word"] for r in top if r["lang"] == code) for code in sorted(known)}
+    return {code: sorted(r["word"] for r in top if r["lang"] == code) for code in sorted({r["lang"] for r in top})}
 
 
 def _vocabulary(common: dict[str, list[str]]) -> list[str]:
@@ -232,14 +234,21 @@ def learn_references(
     means = (
         rows.select("lang", F.posexplode(F.concat(_shares(F.col("m")["classes"]), _shares(counts))).alias("bin", "share"))
         .groupBy("lang", "bin")
-        .agg(F.avg("share").alias("share"))
+        .agg(F.avg("share").alias("share"), F.count("*").alias("documents"))
         .collect()
     )
     found: dict[str, dict[int, float]] = {}
     for r in means:
         found.setdefault(r["lang"], {})[r["bin"]] = r["share"]
     whole = {code: [shares[i] for i in sorted(shares)] for code, shares in sorted(found.items())}
-    return References(common, {c: v[:N_CLASSES] for c, v in whole.items()}, {c: v[N_CLASSES:] for c, v in whole.items()})
+    n = {r["lang"]: r["documents"] for r in means}
+    # A language of few documents is taken to be written much like all others.
+    typical = [sum(n[c] * v[i] for c, v in whole.items()) / max(sum(n.values()), 1) for i in range(N_CLASSES if n else 0)]
+    chars = {
+        c: [(n[c] * x + _TYPICAL_DOCUMENTS * y) / (n[c] + _TYPICAL_DOCUMENTS) for x, y in zip(v[:N_CLASSES], typical, strict=True)]
+        for c, v in whole.items()
+    }
+    return References(common, chars, {c: v[N_CLASSES:] for c, v in whole.items()}, n)
 
 
 def judge(
@@ -259,23 +268,27 @@ def judge(
         100 * m["n_repeat_words"] > limits.max_repeated_percent * m["n_words"]
     )
     char_limit = F.when(m["n_words"] + m["word_chars"] >= limits.min_chars, limits.max_char_distance).otherwise(1.0)
-    word_limit = limits.max_word_distance + limits.word_spread / F.sqrt(F.greatest(m["n_words"], F.lit(1)))
+    few = F.coalesce(
+        *(F.when(F.col(f"`{language}`") == x, limits.document_spread / references.documents[x] ** 0.5) for x in languages), F.lit(0.0)
+    )
+    word_limit = limits.max_word_distance + limits.word_spread / F.sqrt(F.greatest(m["n_words"], F.lit(1))) + few
     has_reference = F.coalesce(F.col(f"`{language}`").isin(languages), F.lit(False))
     counts = [m[x].alias(x) for x in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
-    verdict = ~failed & (F.col("_chars") <= char_limit) & (~has_reference | (F.col("_words") <= word_limit))
+    by_chars, by_words = free_name(measured, "_chars"), free_name(measured, "_words")
+    verdict = ~failed & (F.col(by_chars) <= char_limit) & (~has_reference | (F.col(by_words) <= word_limit))
     return (
-        measured.withColumns({"_chars": chars, "_words": words})
+        measured.withColumns({by_chars: chars, by_words: words})
         .withColumn(
             measures,
             F.struct(
                 *counts,
                 failed.alias("base_failed"),
                 verdict.alias("kept"),
-                F.col("_chars").alias("char_distance"),
-                F.col("_words").alias("word_distance"),
+                F.col(by_chars).alias("char_distance"),
+                F.col(by_words).alias("word_distance"),
             ),
         )
-        .drop("_chars", "_words")
+        .drop(by_chars, by_words)
     )
 
 
