@@ -49,12 +49,16 @@ def drop_site_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near copies: that of the smallest id, once.
 
-    Documents without an id cannot be named by a group and all stay.
+    Documents are told apart by id and text, so each text of a repeated id is
+    judged for itself.  One without an id stays only if its group has no other.
     """
+    row = free_name(docs, "_row")
+    keyed = docs.withColumn(row, F.xxhash64("doc_id", "text"))
+    groups = similar_groups(keyed, id=row).select(row, "component_id").join(keyed.select(row, "doc_id"), row)
+    smallest = groups.groupBy("component_id").agg(F.min_by(row, F.struct(F.col("doc_id").isNull(), "doc_id", row)).alias(row))
     path = new_work_dir(spark, "similar")
-    similar_groups(docs).where("doc_id = component_id").select("doc_id").distinct().write.parquet(path)
-    kept = docs.join(spark.read.parquet(path), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return kept.unionByName(docs.where("doc_id IS NULL")).select(*docs.columns)
+    smallest.select(row).write.parquet(path)
+    return keyed.join(spark.read.parquet(path), row, "left_semi").dropDuplicates([row]).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
