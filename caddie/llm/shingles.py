@@ -18,6 +18,8 @@ _BYTE_CODES = _random.integers(1, 2**64, 256, np.uint64)[_LOWER]
 _STEP, _SHINGLE_STEP = (np.uint64(x | 1) for x in _random.integers(2**62, 2**63, 2).tolist())
 # Words hashed at a time, which bounds the working memory of one very long text.
 _BLOCK = 200_000
+# Bytes of text hashed at a time; working memory is some twenty times as much.
+_BYTES = 1_000_000
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -63,7 +65,7 @@ def shingle_sets(texts: pa.Array, width: int = 5) -> Iterator[np.ndarray]:
     without words, or NULL, has the empty set.
     """
     whole = pa.RecordBatch.from_arrays([texts.cast(pa.large_string()).fill_null("")], ["text"])
-    for part in (cut.column(0) for cut in by_bytes([whole], 0)):
+    for part in (cut.column(0) for cut in by_bytes([whole], 0, _BYTES)):
         offsets = np.frombuffer(part.buffers()[1], np.int64)[part.offset : part.offset + len(part) + 1]
         raw = part.buffers()[2]
         data = np.frombuffer(raw, np.uint8)[offsets[0] : offsets[-1]] if raw is not None else np.empty(0, np.uint8)
