@@ -7,6 +7,7 @@ from decimal import Decimal
 
 import pytest
 
+from caddie.operators import offers
 from caddie.operators.cleaning import clean_text, latest_states
 from caddie.operators.conforming import with_oversized_columns
 from caddie.plans import duckdb_sql as S
@@ -30,6 +31,12 @@ def test_matches_sql(spark, request, folder, name):
     assert normalized(query(spark, data_dir).collect()) == normalized(duck_rows(sql, data_dir))
 
 
+def test_offers_of_many_small_tiles_match_sql(spark, sf001, monkeypatch):
+    for name, most in {"_TILE_BOUGHT": 2000, "_TILE_RULES": 300, "_STEP": 16}.items():
+        monkeypatch.setattr(offers, name, most)
+    assert normalized(Q.customer_offers(spark, sf001).collect()) == normalized(duck_rows(S.CUSTOMER_OFFERS, sf001))
+
+
 def test_oversized_values_are_named(spark):
     # Made up for the test.
     rows = [{"vat_code": -7, "store_name": "é" * 50}, {"vat_code": 10, "store_name": " " * 51}, {}]
