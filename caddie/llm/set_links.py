@@ -34,6 +34,8 @@ _TILE_BITS = 2**16
 # Up to so many rows of a few numbers (about 200 MB) are sent to all tasks to pick out what
 # belongs to them before a shuffle; if there are more, the join shuffles both sides.
 _FEW = 2**21
+# Tokens of a node by which pairs that meet on many tokens are told to be the same.
+_LOWEST = 16
 # Longs in one bitmap.
 WORDS = 16
 
@@ -171,6 +173,39 @@ def _links(texts: DataFrame, pairs: DataFrame, nodes: DataFrame, width: int, per
     return bodies.repartition("pivot", "tile").sortWithinPartitions("pivot", "tile").mapInArrow(link, "a long, b long")
 
 
+def _sided(df: DataFrame, nodes: DataFrame, key: str, side: str) -> DataFrame:
+    """``df`` with the signature of the node in column ``key``, its columns prefixed with ``side``."""
+    return df.join(nodes.select(F.col("node").alias(key), *(F.col(c).alias(side + c) for c in ("size", "bits", "wide"))), key)
+
+
+def _able_pairs(apart: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Pairs (``pivot``, ``node``) of different components that meet, if their sizes and bitmaps allow a link.
+
+    ``apart`` holds ``token``, ``node``, its ``component`` and the token's
+    ``main`` component.  Similar nodes meet on most of their tokens, so two
+    nodes are paired only on the first token that both have among their
+    lowest; a pair without one comes once for each token it shares.
+    """
+    lowest = apart.groupBy("node").agg(F.slice(F.sort_array(F.collect_set("token")), 1, _LOWEST).alias("lowest"))
+    apart = apart.join(lowest, "node")
+    renamed = lambda df, side: df.select(
+        "token", F.col("node").alias(side), *(F.col(c).alias(f"{side}_{c}") for c in ("component", "main", "lowest"))
+    )
+    left = _sided(renamed(apart.where("component <> main"), "a"), nodes, "a", "a_")
+    right = _sided(renamed(apart, "b"), nodes, "b", "b_")
+    shared = F.get(F.array_intersect("a_lowest", "b_lowest"), F.lit(0))
+    return left.join(
+        right,
+        (left["token"] == right["token"])
+        & (F.col("a_component") != F.col("b_component"))
+        & ((F.col("a") < F.col("b")) | (F.col("b_component") == F.col("b_main")))
+        & (100 * F.least("a_size", "b_size") >= percent * F.greatest("a_size", "b_size"))
+        & _reaches(_most_overlap("a_", "b_"), "a_", "b_", percent)
+        & _reaches(_most_overlap_of_large("a_", "b_"), "a_", "b_", percent)
+        & F.coalesce(shared == left["token"], F.lit(True)),
+    ).select(F.col("a").alias("pivot"), F.col("b").alias("node"))
+
+
 def linked_groups(texts: DataFrame, signed: DataFrame, met: DataFrame, width: int, percent: int) -> DataFrame:
     """``id``, ``n_shingles`` and ``component_id`` (the smallest id reachable by links) for every row of ``signed``.
 
@@ -198,12 +233,9 @@ def linked_groups(texts: DataFrame, signed: DataFrame, met: DataFrame, width: in
     ends = together.groupBy("token").agg(F.min("node").alias("pivot"), F.max("node").alias("last"))
     met = kept(together.join(kept(ends.where("pivot <> last").drop("last"), "pivots"), "token"), "meetings")
 
-    def sided(df: DataFrame, key: str, side: str) -> DataFrame:
-        return df.join(nodes.select(F.col("node").alias(key), *(F.col(c).alias(side + c) for c in ("size", "bits", "wide"))), key)
-
     # A node goes to the pivot it can overlap most. One below half of the threshold's
     # distance from the pivot cannot be linked with what is linked to the pivot.
-    pairs = sided(sided(met.where("node <> pivot").select("node", "pivot").distinct(), "node", "a_"), "pivot", "b_")
+    pairs = _sided(_sided(met.where("node <> pivot").select("node", "pivot").distinct(), nodes, "node", "a_"), nodes, "pivot", "b_")
     half = max(0, 2 * percent - 100)
     bounded = pairs.where(_reaches(_most_overlap("a_", "b_"), "a_", "b_", half))
     most = F.least(_most_overlap("a_", "b_"), _most_overlap_of_large("a_", "b_"))
@@ -220,18 +252,7 @@ def linked_groups(texts: DataFrame, signed: DataFrame, met: DataFrame, width: in
     sums = own.groupBy("token", "component").agg(F.count("*").alias("n"))
     mixed = sums.groupBy("token").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts"))
     apart = kept(own.join(kept(mixed.where("parts > 1").drop("parts"), "mixed"), "token"), "apart")
-    left = sided(apart.where("component <> main").withColumnRenamed("node", "a"), "a", "a_").withColumnRenamed("component", "a_component")
-    right = sided(apart.withColumnRenamed("node", "b"), "b", "b_").withColumnRenamed("component", "b_component").withColumnRenamed("main", "b_main")
-    able = left.join(
-        right,
-        (left["token"] == right["token"])
-        & (F.col("a_component") != F.col("b_component"))
-        & ((F.col("a") < F.col("b")) | (F.col("b_component") == F.col("b_main")))
-        & (100 * F.least("a_size", "b_size") >= percent * F.greatest("a_size", "b_size"))
-        & _reaches(_most_overlap("a_", "b_"), "a_", "b_", percent)
-        & _reaches(_most_overlap_of_large("a_", "b_"), "a_", "b_", percent),
-    )
-    rest = kept(able.select(F.col("a").alias("pivot"), F.col("b").alias("node")).distinct(), "rest")
+    rest = kept(_able_pairs(apart, nodes, percent).distinct(), "rest")
     if not rest.isEmpty():
         labels = connected_components(links.union(_links(texts, rest, nodes, width, percent, f"{root}/places-of-rest")))
 

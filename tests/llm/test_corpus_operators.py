@@ -17,6 +17,7 @@ from caddie.llm.line_dedup import drop_boilerplate
 from caddie.llm.packing import pack_documents
 from caddie.llm.quality_rules import assess_quality
 from caddie.llm.sentencepiece_codec import decode_ids, encode_texts
+from caddie.llm.set_links import _able_pairs
 from caddie.llm.sharding import assign_shards, write_shards
 from caddie.llm.topk_search import quantised, top_k
 from caddie.llm.warc import archive_records, register_warc
@@ -33,6 +34,14 @@ def test_similar_groups_equal_brute_force(spark):
     assert similar_groups(docs.limit(0)).count() == 0
 
 
+def test_nodes_that_share_many_tokens_are_paired_once(spark):
+    signed = "long, size long, bits array<long>, wide array<long>"
+    nodes = spark.createDataFrame([(n, 50, [7] * 16, None) for n in (1, 2, 3)], f"node {signed}")
+    rows = [(t, n, n, 3) for t in range(40) for n in (1, 2, 3)]
+    apart = spark.createDataFrame(rows, "token long, node long, component long, main long")
+    assert sorted(map(tuple, _able_pairs(apart, nodes, 75).collect())) == [(1, 2), (1, 3), (2, 3)]
+
+
 def test_piece_ids_equal_the_library(spark):
     import sentencepiece
 
