@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from caddie.operators import baskets, forecast, history, label_sets, offers, profile, quality, revenue
-from caddie.operators.cleaning import clean_text, latest_states, line_facts
+from caddie.operators.cleaning import DETAILS, clean_text, hashed_texts, latest_states, line_facts
 from caddie.plans.inputs import sales_star, staged_lines
 from caddie.session import new_work_dir
 from caddie.sources.tables import read_quality_rules, read_sales_lines, read_vat_rates
@@ -347,5 +347,5 @@ def basket_offers(
 
 def forecast_store_demand(spark: SparkSession, data_dir: str, start: str = "2026-12-01") -> DataFrame:
     """Demand per store and label in the four weeks from ``start``, from lines that each count once."""
-    lines = latest_states(clean_text(read_sales_lines(spark, data_dir)))
+    lines = latest_states(hashed_texts(clean_text(read_sales_lines(spark, data_dir)), DETAILS))
     return forecast.store_demand(line_facts(lines, read_vat_rates(spark, data_dir)), start)

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import re
 from datetime import datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from caddie.operators import offers
-from caddie.operators.cleaning import clean_text, latest_states
+from caddie.operators.cleaning import DETAILS, clean_text, hashed_texts, latest_states, trimmed
 from caddie.operators.conforming import with_oversized_columns
 from caddie.plans import duckdb_sql as S
 from caddie.plans import loading, queries as Q
@@ -60,6 +62,32 @@ def test_latest_state_counts_once(spark):
     ]
 
 
+def test_outer_white_space_of_any_kind_goes(spark):
+    """Every character that Java counts as Unicode white space is trimmed, and no other."""
+    codes = [c for c in range(1, 0x3100) if not 0xD800 <= c < 0xE000]
+    rows = [{"order_number": c, "store_town": f"{chr(c)}é x{chr(c)}", "store_address": f"a{chr(c)}", "store_postcode": chr(c)} for c in codes]
+    texts = ["store_town", "store_address", "store_postcode"]
+    lines = sales_rows(spark, rows)
+    want = lines.select("order_number", *(F.nullif(F.regexp_replace(n, r"(?U)^\s+|\s+\z", ""), F.lit("")).alias(n) for n in texts))
+    got = lines.select("order_number", *(trimmed(n).alias(n) for n in texts))
+    assert got.where("store_postcode IS NULL").count() == 25
+    assert got.exceptAll(want).isEmpty() and got.count() == want.count()
+
+
+def test_cleaning_is_compiled(spark, capsys):
+    """Java only interprets methods of more than 8000 bytes, which takes many times as long."""
+    clean_text(sales_rows(spark, [])).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert sizes and max(map(int, sizes)) < 8000
+
+
+def test_hashed_texts_tell_lines_apart(spark):
+    """Lines that differ in one detail, or in which of two is missing, stay two; repeats stay one."""
+    rows = [{"order_number": 1, **d} for d in ({"store_town": "A"}, {"store_address": "A"}, {"store_town": "B"}, {"store_town": "A"}, {})]
+    lines = clean_text(sales_rows(spark, rows))
+    assert latest_states(hashed_texts(lines, DETAILS)).count() == latest_states(lines).count() == 4
+
+
 def test_folder_of_csv_files_loads_once(spark, tmp_path):
     # Made up for the test: one good and one bad line, a file without a good line, and one without lines.
     header, good = ",".join(RAW_NAMES), "7" + "," * 23 + ",1.50"
