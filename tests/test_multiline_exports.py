@@ -5,10 +5,11 @@ from __future__ import annotations
 import csv
 import io
 import random
+import re
 
 from caddie.plans.loading import RawSalesTable, load_multiline_exports
 from caddie.schema import RAW_NAMES
-from caddie.sources.export_files import read_export_records
+from caddie.sources.export_files import classify_export_lines, read_export_records
 
 # Made up for the test: what stands in a field next to plain words.
 ODD = ["\n", "\r\n", "\r", '"', ",", "\n\n", '"\n"', "é", " "]
@@ -54,3 +55,11 @@ def test_multiline_records_load_once(spark, tmp_path):
     raw = RawSalesTable(spark, str(tmp_path / "out"))
     assert [r.line for r in raw.quarantine().collect()] == [bad]
     assert raw.read().where("load_timestamp IS NOT NULL").count() == 2
+
+
+def test_record_conversion_is_compiled(spark, capsys):
+    """Java only interprets methods of more than 8000 bytes, which takes many times as long."""
+    lines = spark.createDataFrame([], "file_name string, line_no int, line string")
+    classify_export_lines(lines).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert sizes and max(map(int, sizes)) < 8000
