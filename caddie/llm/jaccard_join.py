@@ -32,6 +32,8 @@ from caddie.session import new_work_dir
 
 # Hash buckets in which occurrences of shingles are counted to tell rare from frequent ones.
 _BUCKETS = 2**16
+# Bytes of text whose shingles a task holds at a time, beside the batch that Spark hands it.
+_BYTES = 1_000_000
 
 
 def _bucket_counts(texts: DataFrame, width: int) -> np.ndarray:
@@ -57,7 +59,7 @@ def _signatures(texts: DataFrame, width: int) -> DataFrame:
     names = ["id", *(c.split()[0] for c in SIGNATURE.split(", "))]
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_bytes(batches, 1):
+        for batch in by_bytes(batches, 1, _BYTES):
             sets = list(shingle_sets(batch.column(1), width))
             yield pa.RecordBatch.from_arrays([batch.column(0), *signature_columns(sets)], names)
 
@@ -69,7 +71,7 @@ def _rare_shingles(texts: DataFrame, width: int, percent: int, counts: np.ndarra
 
     def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        for batch in batches:
+        for batch in by_bytes(batches, 0, _BYTES):
             tokens, nodes, sizes = [np.empty(0, np.uint64)], [], []
             for s in shingle_sets(batch.column(0), width):
                 node = set_id(s) if len(s) else None

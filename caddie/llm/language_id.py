@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LinearSVC
 from pyspark.ml.linalg import Vectors, VectorUDT
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -129,10 +130,9 @@ def learn_languages(
     for code in sorted(counts):
         families.setdefault(FAMILIES.get(code, code), []).append(f"language:{code}")
     spark = labelled.sparkSession
-    features = F.udf(_features, StructType([StructField("features", VectorUDT()), StructField("size", LongType())]))
     path = new_work_dir(spark, "language-sample")
     sample = rows.sampleBy("lang", {c: min(1.0, rows_per_language / n) for c, n in counts.items()}, seed)
-    sample.select("lang", features("text").alias("f")).select("lang", "f.*").where("size > 0").write.parquet(path)
+    text_features(sample).write.parquet(path)
     profiles, measured, fits = _learn_profiles(spark.read.parquet(path).coalesce(4))
     families = {f: known for f, names in families.items() if (known := [n for n in names if n.removeprefix("language:") in profiles])}
     rows = measured.where(fits).select("lang", "features").cache()
@@ -150,6 +150,14 @@ def learn_languages(
     return LanguageModel(families, pairs, np.array(weights, np.float64).reshape(len(pairs), _BUCKETS + 1), profiles)
 
 
+def text_features(rows: DataFrame) -> DataFrame:
+    """``lang``, ``features`` and ``size`` of all ``rows`` (``lang``, ``text``) that have a letter."""
+    schema = StructType([StructField("features", VectorUDT()), StructField("size", LongType())])
+    # Called deterministic, it would run twice for each text: once more for the condition, in a process of its own.
+    features = F.udf(_features, schema).asNondeterministic()
+    return rows.select("lang", features("text").alias("f")).select("lang", "f.*").where("size > 0")
+
+
 def _features(text: str):
     counts = trigram_counts(text)
     at = np.flatnonzero(counts)
@@ -170,18 +178,9 @@ def _learn_profiles(rows: DataFrame) -> tuple[dict[str, Profile], DataFrame, Col
     own texts vary more than that.
     """
 
-    def add_up(part):
-        sums: dict[str, list] = {}
-        for r in part:
-            total = sums.setdefault(r["lang"], [0, np.zeros(_BUCKETS)])
-            total[0] += 1
-            total[1][r["features"].indices] += np.square(r["features"].values)
-        return sums.items()
-
-    sums: dict[str, tuple[int, np.ndarray]] = {}
-    for code, (n, shares) in rows.select("lang", "features").rdd.mapPartitions(add_up).collect():
-        before = sums.get(code, (0, 0.0))
-        sums[code] = before[0] + n, before[1] + shares
+    # Features are roots of shares, so the squares of their norm by bucket are the summed shares.
+    summary = Summarizer.metrics("count", "normL2").summary(F.col("features")).alias("s")
+    sums = {r["lang"]: (r["s"]["count"], np.square(r["s"]["normL2"].toArray())) for r in rows.groupBy("lang").agg(summary).collect()}
     codes = sorted(sums)
     bits = {c: _surprise(sums[c][1], sums[c][0]) for c in codes}
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from caddie.llm.chat_format import conversation_digests, format_conversations, read_turns
 from caddie.llm.jaccard_join import similar_groups
-from caddie.llm.language_id import identify_languages, learn_languages, trigram_counts
+from caddie.llm.language_id import identify_languages, learn_languages, text_features, trigram_counts
 from caddie.llm.line_dedup import drop_boilerplate
 from caddie.llm.packing import pack_documents
 from caddie.llm.quality_rules import assess_quality
@@ -215,3 +215,8 @@ def test_unlearned_languages_go_and_wrong_labels_change(spark):
     docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, lang string, truth string")
     got = {r.doc_id: r.lang for r in keep_known_languages(spark, docs, "").collect()}
     assert got == {i: truth for i, (_, _, truth) in enumerate(rows) if truth}
+
+
+def test_trigrams_are_counted_once(spark, capsys):
+    text_features(spark.createDataFrame([("en", "some text")], "lang string, text string")).explain()
+    assert capsys.readouterr().out.count("EvalPython") == 1
