@@ -107,7 +107,9 @@ class StarRefresh:
             columns, id_col = DIMENSIONS[name]
             fields = [T.StructField(id_col, T.LongType()), *(after.schema[c] for c in columns), T.StructField(LINES, T.LongType())]
             known = self.tables.read(name, T.StructType(fields))
-            whole = self.tables.write(name, recount_dimension(known, line_changes(before, after, columns), columns, id_col))
+            changes = line_changes(before, after, columns).persist()  # numbering and writing both need them
+            whole = self.tables.write(name, recount_dimension(known, changes, columns, id_col))
+            changes.unpersist()
             old = known.select(id_col, (F.col(LINES) > 0).alias("was"))
             differs = F.coalesce("was", F.lit(False)) != (F.col(LINES) > 0)
             return whole.where(F.col(LINES) > 0).drop(LINES), whole.join(old, id_col, "left").where(differs)
@@ -122,14 +124,19 @@ class StarRefresh:
         self.tables.write("dim_date", parts.join(counted, parts["date"].eqNullSafe(counted["date"])).select(parts["*"], LINES))
 
         # Other months with lines that match more or fewer descriptions than before.
-        staged = self.staging.read().withColumn("month", F.coalesce(staging_partition(), F.lit(NULL_PARTITION)))
-        met = [staged.join(results[name][1].select(*key).distinct(), key, "left_semi").select("month") for name, key in LOOKUPS.items()]
-        again = sorted({*months, *(r[0] for r in reduce(DataFrame.unionByName, met).distinct().collect())})
         present = self.staging.folders()
-        lines = self.staging.read_folders([present[m] for m in again if m in present])
+        again = set(months)
+        if others := [folder for month, folder in present.items() if month not in again]:
+            staged = self.staging.read_folders(others).withColumn("month", F.coalesce(staging_partition(), F.lit(NULL_PARTITION)))
+            met = [
+                staged.select("month", *key).distinct().join(results[name][1].select(*key).distinct(), key, "left_semi").select("month")
+                for name, key in LOOKUPS.items()
+            ]
+            again |= {r[0] for r in reduce(DataFrame.unionByName, met).distinct().collect()}
+        lines = self.staging.read_folders([present[m] for m in sorted(again) if m in present])
         orders, stores, products, customers = (results[name][0] for name in DIMENSIONS)
         facts = fact_sales(keyed_sales(lines, orders, stores, customers, products), self.vat_rates)
-        self.tables.write_months("fact_sales", facts, staging_partition(), again)
+        self.tables.write_months("fact_sales", facts, staging_partition(), sorted(again))
 
 
 def incremental_star_refresh(

@@ -4,9 +4,13 @@ from __future__ import annotations
 
 from datetime import datetime
 
+import pytest
+from pyspark.sql import functions as F
+
 from caddie.operators.quality import CheckedWriter, run_quality_rules
 from caddie.operators.staging import latest_rows_per_key, stage_sales
 from caddie.operators.star import build_star_from_staged
+from caddie.plans import loading
 from caddie.plans.loading import RawSalesTable, StagingTable, daily_sales_refresh
 from caddie.plans.star_refresh import StarRefresh
 from caddie.schema import LOADED_SCHEMA, RAW_NAMES
@@ -54,6 +58,29 @@ def test_commit_after_a_stopped_one(spark, tmp_path):
     assert VersionedTable(spark, str(tmp_path)).read().count() == 2
 
 
+def test_rows_of_a_month_share_a_file(spark, tmp_path):
+    """Ten tasks hold rows of the same three months, which are then read from three files, not thirty."""
+    rows = spark.range(0, 300, 1, 10).withColumn("month", F.concat(F.lit("2024-0"), F.col("id") % 3 + 1))
+    table = VersionedTable(spark, str(tmp_path))
+    table.commit_partitions(rows, F.col("month"))
+    assert len(list(tmp_path.glob("data/*/*/*.parquet"))) == 3
+    assert normalized(table.read().collect()) == normalized(rows.collect())
+
+
+@pytest.mark.parametrize("broadcast_ids", [0, 2**20])
+def test_latest_lines_remain_however_many_come_again(spark, tmp_path, monkeypatch, broadcast_ids):
+    monkeypatch.setattr(loading, "BROADCAST_IDS", broadcast_ids)
+    later = datetime(2024, 2, 1)
+    lines = [
+        line(1, "Milk"), line(1, "Milk", ts=later, qty=2), line(1, "Milk", ts=later, qty=2), line(2, "Tea"), line(2, "Tea"),
+        line(None, "Nuts"), line(None, "Nuts", ts=later), line(1, "Milk", ts=None, qty=9),
+    ]
+    staging = StagingTable(spark, str(tmp_path))
+    staging.load(sales_rows(spark, lines))
+    rows = sorted((r.order_number or 0, r.quantity_ordered, r.load_timestamp.month) for r in staging.read().collect())
+    assert rows == [(0, 1, 1), (0, 1, 2), (1, 2, 2), (1, 2, 2), (2, 1, 1), (2, 1, 1)]
+
+
 def test_tables_are_published_together(spark, tmp_path):
     tables = TableSet(spark, str(tmp_path))
     for name in ("a", "b"):
